@@ -58,19 +58,21 @@ def rules_at_change(changes: DataFrame, rules: DataFrame) -> DataFrame:
     The live rule is the last rule change (by ``seq``) whose ``ts_ms`` is not
     later than the change; a delete rule means no rule.  The candidate rules
     of a table are its rule changes, a short list, so the join fans out by
-    that list's length only.
+    that list's length only; the change travels with its candidates, so the
+    topic is read once.
     """
     r = rules.select(F.col("source_table").alias("table_name"), F.col("seq").alias("_seq"),
                      F.col("op").alias("_rule_op"), "sink_table", "sink_columns",
                      F.col("sink_row_key"), F.col("ts_ms").alias("_rule_ts"))
-    cand = changes.join(r, "table_name", "inner").filter(F.col("_rule_ts") <= F.col("ts_ms"))
-    rule = F.struct("_rule_op", "sink_table", "sink_columns", "sink_row_key")
-    picked = cand.groupBy("offset").agg(F.max_by(rule, "_seq").alias("_rule"))
-    live = picked.filter(F.col("_rule._rule_op") != "d").select(
-        "offset", F.col("_rule.sink_table").alias("sink_table"),
-        F.split(F.col("_rule.sink_columns"), ",").alias("columns"),
-        F.col("_rule.sink_row_key").alias("sink_row_key"))
-    return changes.join(live, "offset", "inner")
+    ch = changes.select("offset", "table_name", "op", "ts_ms", "image")
+    cand = ch.join(r, "table_name", "inner").filter(F.col("_rule_ts") <= F.col("ts_ms"))
+    row = F.struct("_rule_op", "sink_table", "sink_columns", "sink_row_key", "op", "ts_ms", "image")
+    picked = cand.groupBy("offset").agg(F.max_by(row, "_seq").alias("_r"))
+    return picked.filter(F.col("_r._rule_op") != "d").select(
+        "offset", F.col("_r.op").alias("op"), F.col("_r.ts_ms").alias("ts_ms"), F.col("_r.image").alias("image"),
+        F.col("_r.sink_table").alias("sink_table"),
+        F.split(F.col("_r.sink_columns"), ",").alias("columns"),
+        F.col("_r.sink_row_key").alias("sink_row_key"))
 
 
 def route_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:

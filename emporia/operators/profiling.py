@@ -19,6 +19,7 @@ from emporia.operators import state
 from emporia.operators.cdc import cdc_table, field, latest_by
 from emporia.operators.dimensions import category_hierarchy
 from emporia.operators.joins import interval_join
+from emporia.sources.staging import stage
 
 SCORE = "decimal(6,3)"
 
@@ -82,7 +83,7 @@ def behaviour_event_dedup(events: DataFrame) -> DataFrame:
     return d.select("offset", "uid", "ts", "os", "search_item")
 
 
-def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000) -> DataFrame:
+def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged: bool = True) -> DataFrame:
     """Running per-user page count and sorted distinct device values and searches.
 
     For each distinct event, in ``(ts, offset)`` order per uid: ``pv`` counts
@@ -100,6 +101,9 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000) -> Dat
                                ["uid", "ts", "device", "search_item"], ["device"])
     ev = ev.select("offset", "uid", "ts", *[F.col("device")[f].alias(f) for f in PROFILE_FIELDS[:4]],
                    "search_item", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"))
+    if staged:
+        # Three branches below read the distinct events: write them once.
+        ev = stage(ev, "profile-events")
     pos = F.struct(F.col("ts"), F.col("offset"))
 
     counts = ev.groupBy("uid", "_b").agg(F.count(F.lit(1)).alias("_n"))

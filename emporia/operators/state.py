@@ -89,16 +89,29 @@ def last_per_window(df: DataFrame, key, ts: str, size_ms: int, order) -> DataFra
 def distinct_events(df: DataFrame, columns, map_columns=(), keep: str = "offset") -> DataFrame:
     """One row per distinct value of ``columns``; the smallest ``keep`` stays.
 
-    Map columns compare by their sorted entries, so entry order is ignored.
+    Map columns compare by their key-sorted entries (as JSON text), so entry
+    order is ignored and every grouping key is a plain string or number,
+    which keeps the aggregation hash-based.
     """
     cols = _cols(columns)
     maps = set(map_columns)
-    keys = [(F.array_sort(F.map_entries(F.col(c))) if c in maps else F.col(c)).alias(f"_k_{c}") for c in cols]
-    rest = [c for c in df.columns if c != keep]
-    grouped = df.select(*keys, *df.columns).groupBy(*[f"_k_{c}" for c in cols]).agg(
-        F.min_by(F.struct(*[F.col(c) for c in rest]), F.col(keep)).alias("_r"),
+    keys = [(F.to_json(F.array_sort(F.map_entries(F.col(c)))) if c in maps else F.col(c)).alias(f"_k_{c}")
+            for c in cols]
+    rest = [c for c in df.columns if c != keep and c not in cols]
+    picked = df.select(*keys, keep, *rest).groupBy(*[f"_k_{c}" for c in cols]).agg(
         F.min(keep).alias(keep))
-    return grouped.select(F.col(keep), *[F.col("_r")[c].alias(c) for c in rest])
+    # Rebuild the original columns of the kept row from the keys: maps from their entries.
+    out = []
+    for c in cols:
+        k = F.col(f"_k_{c}")
+        if c in maps:
+            out.append(F.map_from_entries(F.from_json(k, "array<struct<key:string,value:string>>")).alias(c))
+        else:
+            out.append(k.alias(c))
+    if rest:
+        back = df.select(keep, *rest)
+        return picked.select(keep, *out).join(back, keep, "left")
+    return picked.select(keep, *out)
 
 
 def dedup_by_key(df: DataFrame, key, order="offset") -> DataFrame:

@@ -5,12 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators.cdc import BUSINESS_DB, parse_changes, valid_changes
+from emporia.operators.logs import parse_logs
+from emporia.sources.staging import parallel_input, stage
 from emporia.sources.tables import Tables
 
 
-def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB) -> DataFrame:
-    """Valid change records (with row image and source map) of the business db."""
-    return valid_changes(parse_changes(Tables(spark, root).db_changes, db))
+def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB, staged: bool = True) -> DataFrame:
+    """Valid change records (with row image and source map) of the business db.
+
+    With ``staged`` the topic is parsed once and stored partitioned by
+    source table, so the several tables a job joins each cost one
+    partition scan and the JSON is parsed a single time.
+    """
+    raw = parallel_input(Tables(spark, root).db_changes)
+    valid = valid_changes(parse_changes(raw, db))
+    if not staged:
+        return valid
+    return stage(valid.sortWithinPartitions("table_name"), "changes")
+
+
+def logs(spark: SparkSession, root: str, staged: bool = False) -> DataFrame:
+    """Usable behaviour-log records with sections as string maps."""
+    parsed = parse_logs(parallel_input(Tables(spark, root).app_logs))
+    return stage(parsed, "logs") if staged else parsed
 
 
 def tables(spark: SparkSession, root: str) -> Tables:

@@ -33,7 +33,7 @@ def read_word_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_base_labels(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return profiling.user_base_labels(changes(spark, root), as_of)
+    return profiling.user_base_labels(changes(spark, root, staged=False), as_of)
 
 
 def user_age_bands(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -50,11 +50,11 @@ def first_order_per_user(spark: SparkSession, root: str) -> DataFrame:
 
 
 def newer_only_order_changes(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.newer_only_order_changes(changes(spark, root))
+    return profiling.newer_only_order_changes(changes(spark, root, staged=False))
 
 
 def order_time_price_labels(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.order_time_price_labels(profiling.order_headers(changes(spark, root)))
+    return profiling.order_time_price_labels(profiling.order_headers(changes(spark, root, staged=False)))
 
 
 def order_header_line_join(spark: SparkSession, root: str) -> DataFrame:

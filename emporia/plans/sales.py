@@ -13,7 +13,7 @@ DEFAULT_SNAPSHOT_MS = 1_772_294_400_000
 
 
 def cart_add_uu_window(spark: SparkSession, root: str, size: str = "2 seconds") -> DataFrame:
-    return summaries.cart_add_uu_window(facts.cart_add_fact(changes(spark, root)), size)
+    return summaries.cart_add_uu_window(facts.cart_add_fact(changes(spark, root, staged=False)), size)
 
 
 def province_order_window(spark: SparkSession, root: str, size: str = "10 seconds") -> DataFrame:
@@ -61,7 +61,7 @@ def dimension_table_lifecycle(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dimension_sync(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.dimension_sync(changes(spark, root), tables(spark, root).route_rules)
+    return dimensions.dimension_sync(changes(spark, root, staged=False), tables(spark, root).route_rules)
 
 
 def snapshot_dimension_changes(spark: SparkSession, root: str,

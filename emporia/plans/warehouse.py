@@ -47,15 +47,15 @@ def refund_payment_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def comment_fact(spark: SparkSession, root: str) -> DataFrame:
-    return facts.comment_fact(changes(spark, root), tables(spark, root).code_dict)
+    return facts.comment_fact(changes(spark, root, staged=False), tables(spark, root).code_dict)
 
 
 def comment_dict_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return facts.comment_dict_lookup(changes(spark, root), tables(spark, root).code_dict)
+    return facts.comment_dict_lookup(changes(spark, root, staged=False), tables(spark, root).code_dict)
 
 
 def cart_add_fact(spark: SparkSession, root: str) -> DataFrame:
-    return facts.cart_add_fact(changes(spark, root))
+    return facts.cart_add_fact(changes(spark, root, staged=False))
 
 
 def order_detail_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
