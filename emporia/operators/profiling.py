@@ -90,12 +90,16 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
     the uid's events so far and each of ``os, ch, md, ba, search_item`` is
     the code-point-sorted, comma-joined set of its values so far.
 
-    A user's history is cut into time buckets of ``bucket_ms``.  Counts and
-    first sightings of each value are aggregated per bucket (partial
-    aggregation, no sort), running totals are taken over the short list of
-    a user's buckets, and only the rows of one bucket are sorted together.
-    The anonymous profile, often a large share of all rows, therefore
-    spreads over as many tasks as it has buckets.
+    A field's text changes only where one of its values is seen for the
+    first time.  So the sorted text is built once per first sighting (a
+    window over the user's distinct values of that field), and every event
+    takes the latest text at or before it.  That lookup runs per user and
+    time bucket of ``bucket_ms``: a bucket starts from the texts and count
+    its user had at the end of the previous buckets (a window over the
+    user's short bucket list), and only the rows of one bucket are sorted
+    together.  The anonymous profile, often a large share of all rows,
+    therefore spreads over as many tasks as it has buckets, and no row
+    carries more than its own texts.
     """
     ev = state.distinct_events(events.select("offset", "uid", "ts", "device", "search_item"),
                                ["uid", "ts", "device", "search_item"], ["device"])
@@ -106,35 +110,43 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
         ev = stage(ev, "profile-events")
     pos = F.struct(F.col("ts"), F.col("offset"))
 
-    counts = ev.groupBy("uid", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    values = (ev.select("uid", pos.alias("_p"), F.explode(F.array(*[
+    # First sighting of every (uid, field, value), then the field's text after it.
+    sightings = (ev.select("uid", pos.alias("_p"), F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PROFILE_FIELDS])).alias("_fv"))
         .filter(F.col("_fv.value").isNotNull())
         .groupBy("uid", "_fv.field", "_fv.value").agg(F.min("_p").alias("_p")))
-    fresh = (values.withColumn("_b", F.floor(F.col("_p.ts") / F.lit(bucket_ms)).cast("bigint"))
-             .groupBy("uid", "_b").agg(F.collect_list(F.struct("_p", "field", "value")).alias("_new")))
-    buckets = counts.join(fresh, ["uid", "_b"], "left").withColumn(
-        "_new", F.coalesce(F.col("_new"), F.array().cast("array<struct<_p:struct<ts:bigint,offset:bigint>,field:string,value:string>>")))
-    earlier = Window.partitionBy("uid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = buckets.select(
-        "uid", "_b", "_new",
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        F.flatten(F.collect_list("_new").over(earlier)).alias("_prior"))
-
-    in_bucket = Window.partitionBy("uid", "_b").orderBy("ts", "offset")
-    ranked = ev.select("uid", "ts", "offset", "_b", F.row_number().over(in_bucket).alias("_r"))
-    j = ranked.join(buckets, ["uid", "_b"], "inner")
-    here = F.struct(F.col("ts"), F.col("offset"))
-    seen = F.concat(F.coalesce(F.col("_prior"), F.array().cast(buckets.schema["_new"].dataType)),
-                    F.filter("_new", lambda x: x["_p"] <= here))
-    j = j.withColumn("_seen", seen)
-
-    def joined(f: str) -> Column:
-        vals = F.transform(F.filter("_seen", lambda x: x["field"] == f), lambda x: x["value"])
-        return F.array_join(F.array_sort(vals), ",").alias(f)
+    so_far = Window.partitionBy("uid", "field").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
+    versions = sightings.select(
+        "uid", "field", "_p", F.floor(F.col("_p.ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"),
+        F.array_join(F.array_sort(F.collect_list("value").over(so_far)), ",").alias("_text"))
 
+    # Per bucket: events before it, and each field's text at its start.
+    counts = ev.groupBy("uid", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    ends = versions.groupBy("uid", "_b").agg(*[
+        F.max_by(F.when(F.col("field") == f, F.col("_text")),
+                 F.when(F.col("field") == f, F.col("_p"))).alias(f"_end_{f}") for f in PROFILE_FIELDS])
+    earlier = Window.partitionBy("uid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.join(ends, ["uid", "_b"], "left").select(
+        "uid", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        *[F.last(f"_end_{f}", ignorenulls=True).over(earlier).alias(f"_start_{f}") for f in PROFILE_FIELDS])
+
+    # Inside a bucket: events and first sightings in position order; a
+    # sighting sorts before the event it comes from.
+    rows = ev.select("uid", "_b", "ts", "offset", F.lit(1).alias("_ev"),
+                     *[F.lit(None).cast("string").alias(f"_t_{f}") for f in PROFILE_FIELDS])
+    marks = versions.select("uid", "_b", F.col("_p.ts").alias("ts"), F.col("_p.offset").alias("offset"),
+                            F.lit(0).alias("_ev"),
+                            *[F.when(F.col("field") == f, F.col("_text")).alias(f"_t_{f}") for f in PROFILE_FIELDS])
+    run = (Window.partitionBy("uid", "_b").orderBy("ts", "offset", "_ev")
+           .rowsBetween(Window.unboundedPreceding, 0))
+    walked = rows.unionByName(marks).select(
+        "uid", "_b", "ts", "_ev", F.sum("_ev").over(run).alias("_r"),
+        *[F.last(f"_t_{f}", ignorenulls=True).over(run).alias(f"_t_{f}") for f in PROFILE_FIELDS],
+    ).filter(F.col("_ev") == 1)
+    j = walked.join(starts, ["uid", "_b"], "inner")
     return j.select("uid", "ts", (F.col("_before") + F.col("_r")).cast("bigint").alias("pv"),
-                    *[joined(f) for f in PROFILE_FIELDS])
+                    *[F.coalesce(F.col(f"_t_{f}"), F.col(f"_start_{f}"), F.lit("")).alias(f)
+                      for f in PROFILE_FIELDS])
 
 
 def profile_last_per_window(profile: DataFrame, size_ms: int = 120_000) -> DataFrame:

@@ -17,16 +17,26 @@ def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB, staged: bool
     source table, so the several tables a job joins each cost one
     partition scan and the JSON is parsed a single time.
     """
-    raw = parallel_input(Tables(spark, root).db_changes)
+    raw = raw_changes(spark, root)
     valid = valid_changes(parse_changes(raw, db))
     if not staged:
         return valid
     return stage(valid.sortWithinPartitions("table_name"), "changes")
 
 
+def raw_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change topic as stored, spread over the session's cores."""
+    return parallel_input(Tables(spark, root).db_changes)
+
+
+def raw_logs(spark: SparkSession, root: str) -> DataFrame:
+    """The behaviour-log topic as stored, spread over the session's cores."""
+    return parallel_input(Tables(spark, root).app_logs)
+
+
 def logs(spark: SparkSession, root: str, staged: bool = False) -> DataFrame:
     """Usable behaviour-log records with sections as string maps."""
-    parsed = parse_logs(parallel_input(Tables(spark, root).app_logs))
+    parsed = parse_logs(raw_logs(spark, root))
     return stage(parsed, "logs") if staged else parsed
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from emporia.functions.labels import WEIGHT_BANDS
 from emporia.operators import facts, logs, profiling
 from emporia.plans.common import changes, tables
+from emporia.plans.common import logs as parsed_logs
 from emporia.sources.weights import read_weights
 
 # Reference date for ages: the end of the data period (2026-03-15).
@@ -65,7 +66,7 @@ def order_header_line_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, root: str) -> DataFrame:
-    return logs.device_search_events(logs.parse_logs(tables(spark, root).app_logs))
+    return logs.device_search_events(parsed_logs(spark, root))
 
 
 def behaviour_event_dedup(spark: SparkSession, root: str) -> DataFrame:

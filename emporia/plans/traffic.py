@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.operators import logs, summaries, text
-from emporia.plans.common import tables
+from emporia.plans.common import logs as parsed_logs
+from emporia.plans.common import raw_logs, tables
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
-    return logs.with_page_fields(logs.page_records(logs.parse_logs(tables(spark, root).app_logs)))
+    return logs.with_page_fields(logs.page_records(parsed_logs(spark, root)))
 
 
 def app_log_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return logs.app_log_quarantine(tables(spark, root).app_logs)
+    return logs.app_log_quarantine(raw_logs(spark, root))
 
 
 def app_log_split(spark: SparkSession, root: str) -> DataFrame:
-    return logs.app_log_split(tables(spark, root).app_logs)
+    return logs.app_log_split(raw_logs(spark, root))
 
 
 def traffic_channel_window(spark: SparkSession, root: str, size: str = "10 seconds") -> DataFrame:
@@ -51,4 +52,4 @@ def search_keyword_window(spark: SparkSession, root: str, size: str = "5 seconds
 
 
 def device_search_events(spark: SparkSession, root: str) -> DataFrame:
-    return logs.device_search_events(logs.parse_logs(tables(spark, root).app_logs))
+    return logs.device_search_events(parsed_logs(spark, root))

@@ -9,19 +9,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import cdc, facts
-from emporia.plans.common import changes, tables
+from emporia.plans.common import changes, raw_changes, tables
 
 
 def decode_change_records(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.decode_change_records(tables(spark, root).db_changes)
+    return cdc.decode_change_records(raw_changes(spark, root))
 
 
 def quarantine_bad_changes(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.quarantine_bad_changes(tables(spark, root).db_changes)
+    return cdc.quarantine_bad_changes(raw_changes(spark, root))
 
 
 def split_changes_by_table(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.split_changes_by_table(tables(spark, root).db_changes)
+    return cdc.split_changes_by_table(raw_changes(spark, root))
 
 
 def order_detail_fact(spark: SparkSession, root: str) -> DataFrame:

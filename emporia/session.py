@@ -32,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     """A local session for development runs and tests."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", memory)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for k, v in JOB_SETTINGS.items():
