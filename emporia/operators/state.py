@@ -64,14 +64,30 @@ def returning_user(first_visits: DataFrame, key, day_col: str = "day", gap_days:
     return first_visits.withColumn("back", back)
 
 
-def newer_only(df: DataFrame, key, ts: str, order) -> DataFrame:
-    """Rows whose ``ts`` is strictly above the ``ts`` of every earlier row of the key."""
+def newer_only(df: DataFrame, key, ts: str, order, bucket: int = 1 << 20) -> DataFrame:
+    """Rows whose ``ts`` is strictly above the ``ts`` of every earlier row of the key.
+
+    Rows are ordered by ``order``, whose first column (a topic offset) also
+    cuts each key's rows into buckets of ``bucket`` positions.  The greatest
+    ``ts`` of all earlier buckets comes from a window over the key's short
+    bucket list; inside a bucket a running maximum does the rest, so a key
+    holding a large share of the rows is spread over its buckets.
+    """
     key = _cols(key)
-    w = (Window.partitionBy(*key).orderBy(*[F.col(c) for c in _cols(order)])
-         .rowsBetween(Window.unboundedPreceding, -1))
-    flagged = df.withColumn("_prior_max", F.max(ts).over(w))
-    keep = F.col("_prior_max").isNull() | (F.col(ts) > F.col("_prior_max"))
-    return flagged.filter(keep).drop("_prior_max")
+    order = _cols(order)
+    d = df.withColumn("_nb", F.floor(F.col(order[0]) / F.lit(bucket)).cast("bigint"))
+    per_bucket = d.groupBy(*key, "_nb").agg(F.max(ts).alias("_bmax"))
+    before = Window.partitionBy(*key).orderBy("_nb").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*[F.col(k).alias(f"_pk_{k}") for k in key], F.col("_nb").alias("_pnb"),
+                              F.max("_bmax").over(before).alias("_before"))
+    inside = (Window.partitionBy(*key, "_nb").orderBy(*[F.col(c) for c in order])
+              .rowsBetween(Window.unboundedPreceding, -1))
+    flagged = d.withColumn("_inside", F.max(ts).over(inside))
+    cond = [flagged[k].eqNullSafe(prior[f"_pk_{k}"]) for k in key] + [flagged["_nb"] == prior["_pnb"]]
+    joined = flagged.join(prior, cond, "inner")
+    prior_max = F.greatest(F.col("_before"), F.col("_inside"))
+    keep = prior_max.isNull() | (F.col(ts) > prior_max)
+    return joined.filter(keep).select(*df.columns)
 
 
 def latest_version(df: DataFrame, key, ts: str, tiebreak: str = "offset") -> DataFrame:

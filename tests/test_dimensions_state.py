@@ -85,3 +85,26 @@ def test_traffic_window_counts_with_null_groups(spark):
     r = summaries.traffic_window(df).collect()
     assert len(r) == 1
     assert (r[0].uv_ct, r[0].sv_ct, r[0].pv_ct, r[0].dur_sum) == (2, 1, 3, 12)
+
+
+def test_newer_only_matches_brute_force_across_buckets(spark):
+    import random
+    rnd = random.Random(11)
+    rows = []
+    for off in range(400):
+        # One hot key holds most rows; a null key and null times are kept in play.
+        k = rnd.choice(["hot", "hot", "hot", "a", "b", None])
+        ts = None if rnd.random() < 0.05 else rnd.randrange(50)
+        rows.append((k, ts, off))
+    df = spark.createDataFrame(rows, "k string, ts long, off long")
+    got = sorted((tuple(r) for r in state.newer_only(df, "k", "ts", "off", bucket=16).collect()),
+                 key=lambda r: r[2])
+    want = []
+    best = {}
+    for k, ts, off in rows:
+        prior = best.get(k)
+        if prior is None or (ts is not None and ts > prior):
+            want.append((k, ts, off))
+        if ts is not None:
+            best[k] = ts if prior is None else max(prior, ts)
+    assert got == want
