@@ -90,6 +90,39 @@ def newer_only(df: DataFrame, key, ts: str, order, bucket: int = 1 << 20) -> Dat
     return joined.filter(keep).select(*df.columns)
 
 
+def retract_previous(df: DataFrame, key, order, measures, bucket: int = 1 << 20) -> DataFrame:
+    """A changelog in which each new version of a key first retracts the previous one.
+
+    For every row after the first of its key (by ``order``), a copy of the
+    previous row with its ``measures`` negated is emitted ahead of it, with
+    ``retraction = true``; summing the measures of all emitted rows then nets
+    each key to its latest version.  As in :func:`newer_only`, each key's
+    rows are cut into buckets of ``bucket`` positions of the first ``order``
+    column: the previous row of a bucket's first row is the last row of the
+    key's previous bucket (a window over the short bucket list), so a key
+    with a large share of the rows is never one window.
+    """
+    key = _cols(key)
+    order = _cols(order)
+    measures = _cols(measures)
+    cols = df.columns
+    d = df.withColumn("_nb", F.floor(F.col(order[0]) / F.lit(bucket)).cast("bigint"))
+    row = F.struct(*[F.col(c) for c in cols])
+    ends = d.groupBy(*key, "_nb").agg(F.max_by(row, _order(order)).alias("_end"))
+    prev_bucket = Window.partitionBy(*key).orderBy("_nb")
+    starts = ends.select(*[F.col(k).alias(f"_pk_{k}") for k in key], F.col("_nb").alias("_pnb"),
+                         F.lag("_end").over(prev_bucket).alias("_carry"))
+    inside = Window.partitionBy(*key, "_nb").orderBy(*[F.col(c) for c in order])
+    walked = d.withColumn("_prev", F.lag(row).over(inside))
+    cond = [walked[k].eqNullSafe(starts[f"_pk_{k}"]) for k in key] + [walked["_nb"] == starts["_pnb"]]
+    j = walked.join(starts, cond, "inner").withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
+    retract = F.struct(*[(-F.col(f"_prev.{c}")).alias(c) if c in measures else F.col(f"_prev.{c}").alias(c)
+                         for c in cols], F.lit(True).alias("retraction"))
+    current = F.struct(*[F.col(c) for c in cols], F.lit(False).alias("retraction"))
+    emitted = F.when(F.col("_prev").isNull(), F.array(current)).otherwise(F.array(retract, current))
+    return j.select(F.explode(emitted).alias("_e")).select("_e.*")
+
+
 def latest_version(df: DataFrame, key, ts: str, tiebreak: str = "offset") -> DataFrame:
     """Per key, the row with the greatest ``ts``; the later arrival wins ties."""
     return last_per_key(df, key, [ts, tiebreak])

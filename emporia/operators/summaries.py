@@ -38,6 +38,22 @@ def labelled(df: DataFrame, measures: list[str], keys: list[str] = (), tz: str =
     return df.select(*window_labels(F.col("window_start"), F.col("window_end"), tz), *keys, *measures)
 
 
+def tumble(df: DataFrame, ts: str, size, keys=(), aggs=(), tz: str = BUSINESS_TZ) -> DataFrame:
+    """A keyed (or, with no keys, global) tumbling-window aggregate in summary layout.
+
+    ``ts`` is an epoch-ms event time (or a processing-time column made with
+    ``F.unix_millis(F.current_timestamp())``); ``aggs`` are aggregate columns
+    with aliases.  Rows without a time are left out; the result has
+    ``stt, edt, cur_date``, the keys, then the aggregates.
+    """
+    keys = list(keys)
+    aggs = list(aggs) or [F.count(F.lit(1)).alias("rows")]
+    rows = with_window(df.filter(F.col(ts).isNotNull()), ts, size)
+    out = rows.groupBy("window_start", "window_end", *keys).agg(*aggs)
+    measures = [c for c in out.columns if c not in ("window_start", "window_end", *keys)]
+    return labelled(out, measures, keys, tz)
+
+
 def traffic_window(pages: DataFrame, size="10 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
     """Page views, sessions, daily unique devices and view time per channel group.
 

@@ -10,6 +10,8 @@ same version number is skipped, which makes replays harmless.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -77,6 +79,17 @@ def write_summary(df: DataFrame, path: str, partition: str = "cur_date", fmt: st
     df.write.mode("append").partitionBy(partition).format(fmt).save(path)
 
 
+def snake_case(name: str) -> str:
+    """``orderAmount`` -> ``order_amount``; names already in snake case are unchanged."""
+    return re.sub(r"(?<=[a-z0-9])([A-Z])", r"_\1", name).lower()
+
+
+def to_snake_json(df: DataFrame, exclude=(), out: str = "value") -> DataFrame:
+    """Each row as JSON text with snake_case field names, leaving out helper columns."""
+    keep = [c for c in df.columns if c not in set(exclude)]
+    return df.select(F.to_json(F.struct(*[F.col(c).alias(snake_case(c)) for c in keep])).alias(out))
+
+
 def write_topic(df: DataFrame, path: str | None = None, fmt: str = "json",
                 kafka: dict | None = None, value: str | None = None) -> None:
     """Appends rows to a topic as JSON values.

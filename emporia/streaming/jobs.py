@@ -36,6 +36,21 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
+def with_event_time(df: DataFrame, fields=("ts_ms", "ts"), delay: str = "5 seconds",
+                    out: str = "event_time") -> DataFrame:
+    """Adds an event-time timestamp from the first present epoch-ms field, with a watermark.
+
+    Rows whose event time lies more than ``delay`` behind the greatest time
+    seen are late; a streaming aggregate on ``out`` drops those whose
+    window has already closed.
+    """
+    present = [f for f in fields if f in df.columns]
+    if not present:
+        raise ValueError(f"none of {list(fields)} is a column")
+    ms = F.coalesce(*[F.col(f).try_cast("bigint") for f in present])
+    return df.withColumn(out, F.timestamp_millis(ms)).withWatermark(out, delay)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)

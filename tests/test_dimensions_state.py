@@ -108,3 +108,37 @@ def test_newer_only_matches_brute_force_across_buckets(spark):
         if ts is not None:
             best[k] = ts if prior is None else max(prior, ts)
     assert got == want
+
+
+def test_retract_previous_nets_to_latest_across_buckets(spark):
+    import random
+    from decimal import Decimal
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["hot", "hot", "x", "y"]), off, Decimal(rnd.randrange(1, 500)) / 100)
+            for off in range(200)]
+    df = spark.createDataFrame(rows, "id string, off long, amount decimal(10,2)")
+    out = state.retract_previous(df, "id", "off", "amount", bucket=8).collect()
+    # Brute force: each row after the first of its id is preceded by its predecessor, negated.
+    want, last = [], {}
+    for k, off, amt in rows:
+        if k in last:
+            want.append((k, last[k][0], -last[k][1], True))
+        want.append((k, off, amt, False))
+        last[k] = (off, amt)
+    assert sorted(tuple(r) for r in out) == sorted(want)
+    net = {}
+    for r in out:
+        net[r.id] = net.get(r.id, 0) + r.amount
+    assert net == {k: v[1] for k, v in last.items()}
+
+
+def test_tumble_keyed_and_global(spark):
+    # 2026-03-01 00:00:00 UTC+8 is 1772294400000 ms.
+    rows = [("a", 1772294400000), ("a", 1772294404999), ("b", 1772294405000), ("a", None)]
+    df = spark.createDataFrame(rows, "k string, ts long")
+    keyed = sorted(tuple(r) for r in summaries.tumble(df, "ts", "5 seconds", ["k"],
+                                                        [F.count(F.lit(1)).alias("n")]).collect())
+    assert keyed == [("2026-03-01 00:00:00", "2026-03-01 00:00:05", "2026-03-01", "a", 2),
+                     ("2026-03-01 00:00:05", "2026-03-01 00:00:10", "2026-03-01", "b", 1)]
+    total = summaries.tumble(df, "ts", "10 seconds").collect()
+    assert [(r.stt, r.rows) for r in total] == [("2026-03-01 00:00:00", 3)]

@@ -28,3 +28,9 @@ def test_upsert_older_row_does_not_replace_newer(spark):
     write_upsert(spark.createDataFrame([("1", 50, "new")], "id string, o long, v string"), path, "id", "o")
     write_upsert(spark.createDataFrame([("1", 40, "old")], "id string, o long, v string"), path, "id", "o")
     assert [tuple(r) for r in read_keyed(spark, path).select("v").collect()] == [("new",)]
+
+
+def test_to_snake_json_renames_and_excludes(spark):
+    from emporia.sources.sinks import to_snake_json
+    df = spark.createDataFrame([("1", 2.5, "x")], "orderId string, orderAmount double, _helper string")
+    assert to_snake_json(df, exclude=["_helper"]).first().value == '{"order_id":"1","order_amount":2.5}'

@@ -55,3 +55,10 @@ def test_traffic_stream_equals_batch_and_restart_is_idempotent(spark, data_dir):
     again = jobs.read_serving(spark, out)
     assert _rows(again.select(*cols)) == _rows(batch)
     assert spark.read.parquet(out).select("version").distinct().count() == versions
+
+
+def test_with_event_time_prefers_first_present_field(spark):
+    from emporia.streaming.jobs import with_event_time
+    df = spark.createDataFrame([(1772294400000, None), (None, 1772294401000)], "ts_ms long, ts long")
+    out = with_event_time(df, delay="3 seconds").select(F.unix_millis("event_time").alias("ms")).collect()
+    assert [r.ms for r in out] == [1772294400000, 1772294401000]
