@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.operators.parsing import with_parsed
 from emporia.schemas import CHANGE_ENVELOPE
 
 BUSINESS_DB = "retail"
@@ -30,12 +31,9 @@ def parse_changes(raw: DataFrame, db: str = BUSINESS_DB) -> DataFrame:
     source, image, reason``; ``reason`` is null for a valid record.  The row
     image is ``before`` for a delete and ``after`` otherwise.
     """
-    env = F.from_json("value", CHANGE_ENVELOPE)
-    parsed = raw.select(
-        "offset", "kafka_ts", "value",
-        F.json_object_keys("value").isNotNull().alias("_is_obj"),
-        env.alias("_e"),
-    )
+    parsed = with_parsed(raw, ["offset", "kafka_ts", "value"],
+                         _is_obj=F.json_object_keys("value").isNotNull(),
+                         _e=F.from_json("value", CHANGE_ENVELOPE))
     image = F.when(F.col("_e.op") == "d", F.col("_e.before")).otherwise(F.col("_e.after"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporia.operators.parsing import with_parsed
 from emporia.schemas import APP_LOG, STR_MAP
 
 _SECTIONS = ["common", "page", "start", "err", "displays", "actions", "ts"]
@@ -39,10 +40,16 @@ def usable_logs(raw: DataFrame) -> DataFrame:
     return raw.filter(F.json_object_keys("value").isNotNull())
 
 
+def _parsed_usable(raw: DataFrame, keep: list[str], schema, name: str) -> DataFrame:
+    """Rows whose value is a JSON object, parsed once into ``name`` (see ``parsing``)."""
+    parsed = with_parsed(raw, keep, _is_obj=F.json_object_keys("value").isNotNull(),
+                         **{name: F.from_json("value", schema)})
+    return parsed.filter(F.col("_is_obj")).drop("_is_obj")
+
+
 def log_sections(raw: DataFrame) -> DataFrame:
     """Usable log rows with each section kept as JSON text."""
-    return usable_logs(raw).select(
-        "offset", "kafka_ts", "value", F.from_json("value", _RAW_SECTIONS).alias("s"))
+    return _parsed_usable(raw, ["offset", "kafka_ts", "value"], _RAW_SECTIONS, "s")
 
 
 def _obj(*pairs: tuple[str, Column]) -> Column:
@@ -83,21 +90,21 @@ def app_log_split(raw: DataFrame) -> DataFrame:
         F.when(~has_start & has_page, F.struct(F.lit("page").alias("stream"), F.lit(0).alias("item_no"),
                                                _obj(*page_only).alias("record"))),
     )
-    base = s.select("offset", F.explode(F.filter(heads, lambda x: x.isNotNull())).alias("h"))
-    base = base.select("offset", "h.*")
     is_page = ~has_start & has_page
-    disp = (s.filter(is_page & displays.isNotNull())
-            .select("offset", common.alias("c"), page.alias("p"), ts_text.alias("t"),
-                    F.posexplode(displays).alias("pos", "el"))
-            .select("offset", F.lit("display").alias("stream"), (F.col("pos") + 1).cast("int").alias("item_no"),
-                    _obj(("common", F.col("c")), ("page", F.col("p")), ("display", F.col("el")),
-                         ("ts", F.col("t"))).alias("record")))
-    act = (s.filter(is_page & actions.isNotNull())
-           .select("offset", common.alias("c"), page.alias("p"),
-                   F.posexplode(actions).alias("pos", "el"))
-           .select("offset", F.lit("action").alias("stream"), (F.col("pos") + 1).cast("int").alias("item_no"),
-                   _obj(("common", F.col("c")), ("page", F.col("p")), ("action", F.col("el"))).alias("record")))
-    return base.unionByName(disp).unionByName(act)
+    item = "struct<stream:string,item_no:int,record:string>"
+    none = F.array().cast(f"array<{item}>")
+
+    def items(arr: Column, stream: str, name: str, with_ts: bool) -> Column:
+        def row(el: Column, i: Column) -> Column:
+            parts = [("common", common), ("page", page), (name, el)] + ([("ts", ts_text)] if with_ts else [])
+            return F.struct(F.lit(stream).alias("stream"), (i + 1).cast("int").alias("item_no"),
+                            _obj(*parts).alias("record"))
+        return F.when(is_page & arr.isNotNull(), F.transform(arr, row)).otherwise(none)
+
+    # All rows of a record come from one array, so the record is parsed once.
+    every = F.concat(F.filter(heads, lambda x: x.isNotNull()),
+                     items(displays, "display", "display", True), items(actions, "action", "action", False))
+    return s.select("offset", F.explode(every).alias("h")).select("offset", "h.stream", "h.item_no", "h.record")
 
 
 def parse_logs(raw: DataFrame) -> DataFrame:
@@ -106,8 +113,7 @@ def parse_logs(raw: DataFrame) -> DataFrame:
     Output ``offset, kafka_ts, common, page, start, err, displays, actions, ts``;
     ``ts`` is null when missing or not numeric.
     """
-    return usable_logs(raw).select(
-        "offset", "kafka_ts", F.from_json("value", APP_LOG).alias("l")).select(
+    return _parsed_usable(raw, ["offset", "kafka_ts"], APP_LOG, "l").select(
         "offset", "kafka_ts", "l.common", "l.page", "l.start", "l.err", "l.displays", "l.actions",
         F.col("l.ts").try_cast("bigint").alias("ts"))
 
