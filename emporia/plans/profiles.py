@@ -96,8 +96,8 @@ def _product(spark: SparkSession, root: str) -> DataFrame:
     return profiling.sku_brand_category(t.sku_dim, t.brand_dim, t.category_dim)
 
 
-def order_line_scores(spark: SparkSession, root: str) -> DataFrame:
-    ch = changes(spark, root)
+def order_line_scores(spark: SparkSession, root: str, ch: DataFrame | None = None) -> DataFrame:
+    ch = changes(spark, root) if ch is None else ch
     t = tables(spark, root)
     pairs = profiling.order_header_line_join(profiling.order_headers(ch), profiling.order_lines(ch))
     product = profiling.spu_brand_category(t.sku_dim, t.spu_dim, t.brand_dim, t.category_dim)
@@ -145,7 +145,7 @@ def order_profile_vectors(spark: SparkSession, root: str, as_of: str = DEFAULT_A
 
 def user_age_band_merge(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     ch = changes(spark, root)
-    return profiling.user_age_band_merge(device_search_scores(spark, root), order_line_scores(spark, root),
+    return profiling.user_age_band_merge(device_search_scores(spark, root), order_line_scores(spark, root, ch),
                                          profiling.user_base_labels(ch, as_of))
 
 

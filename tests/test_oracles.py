@@ -33,3 +33,19 @@ def test_query_matches_sql(spark, sf001, con, name):
         f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}")
     assert sum(want.values()) > 0, f"{name}: oracle returned no rows"
+
+
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLES))
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, odd_con, name):
+    """The same comparison over the small tables with nulls, repeated rows and repeated keys."""
+    got, want, _ = compare(JOBS[name](spark, odd_dir), odd_con, ORACLES[name])
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{name}: {sum(missing.values())} rows missing, {sum(extra.values())} extra; "
+        f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}")
