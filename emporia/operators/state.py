@@ -177,6 +177,35 @@ def bloom_parameters(n: int, p: float) -> tuple[int, int]:
     return m, k
 
 
+def local_first(df: DataFrame, key, order) -> DataFrame:
+    """Within each input partition, only the first row (by ``order``) of each key.
+
+    A map-side pre-aggregation before a shuffle on ``key``: each partition
+    is sorted by key and order and streamed once, keeping the first row of
+    every run of equal keys (rows with a null key all pass).  A key holding
+    a large share of the rows then reaches the shuffle at most once per
+    input partition.
+    """
+    key = _cols(key)
+    order = _cols(order)
+    schema = df.schema
+
+    def firsts(batches):
+        last = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            k = pdf[key]
+            prev = k.shift(1)
+            if last is not None:
+                prev.iloc[0] = last.to_numpy()
+            new = (k != prev).any(axis=1) | k.isna().any(axis=1)
+            last = k.iloc[-1].copy()
+            yield pdf[new.to_numpy()]
+
+    return df.sortWithinPartitions(*key, *order).mapInPandas(firsts, schema)
+
+
 def bloom_dedup(df: DataFrame, key, order, n: int = 1_000_000, p: float = 0.01,
                 partitions: int | None = None) -> DataFrame:
     """Drops rows whose key a Bloom filter has (probably) seen before.
@@ -191,7 +220,8 @@ def bloom_dedup(df: DataFrame, key, order, n: int = 1_000_000, p: float = 0.01,
     """
     key = _cols(key)
     m, k = bloom_parameters(n, p)
-    hashed = df.withColumn("_h1", F.xxhash64(*key)).withColumn("_h2", F.hash(*key).cast("long"))
+    hashed = local_first(df, key, order).withColumn("_h1", F.xxhash64(*key)).withColumn(
+        "_h2", F.hash(*key).cast("long"))
     parts = hashed.repartition(partitions, *key) if partitions else hashed.repartition(*key)
     parts = parts.sortWithinPartitions(*_cols(order))
     schema = hashed.schema

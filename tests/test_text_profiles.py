@@ -142,3 +142,25 @@ def test_best_band_youngest_wins_ties(spark):
                                ", ".join(f"{c} decimal(6,3)" for c in cols))
     r = profiling.best_age_band(df).first()
     assert (r.age_level, float(r.best_total)) == ("18-24", 0.3)
+
+
+def test_local_first_keeps_each_partitions_first_row_per_key(spark):
+    rnd = random.Random(9)
+    # A hot key, a few ordinary keys and null keys, spread over four partitions.
+    rows = [(rnd.choice(["hot"] * 6 + ["a", "b", None]), rnd.randrange(3), off) for off in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, off long").repartition(4)
+    got = state.local_first(df, ["k", "t"], "off")
+    # Per partition: first row by offset of every (k, t); null keys all stay.
+    parts = df.rdd.mapPartitionsWithIndex(lambda i, it: [(i, tuple(r)) for r in it]).collect()
+    want = []
+    for i in range(4):
+        mine = sorted((r for j, r in parts if j == i), key=lambda r: r[2])
+        seen = set()
+        for r in mine:
+            if r[0] is None or (r[0], r[1]) not in seen:
+                want.append(r)
+                seen.add((r[0], r[1]))
+    def order(r):
+        return (r[0] or "", r[1], r[2])
+    assert sorted((tuple(r) for r in got.collect()), key=order) == sorted(want, key=order)
+    assert sum(1 for r in got.collect() if r.k == "hot") <= 4 * 3
