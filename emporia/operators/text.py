@@ -80,22 +80,35 @@ def moderate_exact(comments: DataFrame, words: DataFrame, key=("order_id", "ts_m
         F.when(hit, F.col("_hit")).otherwise("").alias("violation_msg"))
 
 
+# Most distinct word lengths a lexicon may have; each adds one candidate per text position.
+MAX_WORD_LENGTHS = 1000
+
+
 def find_words(texts: DataFrame, key: list[str], text: str, words: DataFrame) -> DataFrame:
     """Every lexicon word occurring in each text: ``key..., hits`` (array).
 
-    Hits are ordered by first position, then longer words first.  Texts are
-    expanded into their characters and joined with the words on the first
-    character, then tested exactly, so only plausible (position, word) pairs
-    are formed and nothing is truncated.
+    Hits are ordered by first position, then longer words first.  Each text
+    position yields its substrings of the lengths that lexicon words have,
+    and those are equi-joined with the words.  Candidates per position are
+    bounded by the number of distinct word lengths, whatever the lexicon's
+    size, each matches at most one word, and nothing is truncated.
     """
-    lex = read_word_list(words).select(
-        "word", F.substring("word", 1, 1).alias("_c"), F.length("word").alias("_n"))
-    chars = (texts.filter(F.col(text).isNotNull() & (F.length(text) > 0))
-             .select(*key, text, F.explode(F.sequence(F.lit(1), F.length(text))).alias("_i"))
-             .withColumn("_c", F.substring(F.col(text), F.col("_i"), 1)))
-    cand = chars.join(lex, "_c", "inner").filter(
-        F.substring(F.col(text), F.col("_i"), F.col("_n")) == F.col("word"))
-    first = cand.groupBy(*key, "word").agg(F.min("_i").alias("_p"), F.first("_n").alias("_n"))
+    lex = read_word_list(words)
+    # The distinct word lengths: a short list, checked before it is used.
+    lengths = sorted(r.n for r in lex.select(F.length("word").alias("n")).distinct().collect())
+    if len(lengths) > MAX_WORD_LENGTHS:
+        raise ValueError(f"lexicon has {len(lengths)} distinct word lengths; at most {MAX_WORD_LENGTHS}")
+    hit_type = "array<string>"
+    if not lengths:
+        return texts.select(*key, F.array().cast(hit_type).alias("hits")).filter(F.lit(False))
+    rows = (texts.filter(F.col(text).isNotNull() & (F.length(text) > 0))
+            .select(*key, text, F.length(text).alias("_len")))
+    pos = rows.select(*key, text, "_len", F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("_i"))
+    cand = (pos.select(*key, text, "_len", "_i", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
+            .filter(F.col("_i") + F.col("_n") - 1 <= F.col("_len"))
+            .select(*key, "_i", "_n", F.substring(F.col(text), F.col("_i"), F.col("_n")).alias("word")))
+    found = cand.join(lex, "word", "inner")
+    first = found.groupBy(*key, "word").agg(F.min("_i").alias("_p"), F.first("_n").alias("_n"))
     hits = first.groupBy(*key).agg(
         F.array_sort(F.collect_list(F.struct("_p", (-F.col("_n")).alias("_ln"), "word"))).alias("_h"))
     return hits.select(*key, F.transform("_h", lambda x: x["word"]).alias("hits"))
