@@ -21,7 +21,7 @@ def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB, staged: bool
     valid = valid_changes(parse_changes(raw, db))
     if not staged:
         return valid
-    return stage(valid.sortWithinPartitions("table_name"), "changes")
+    return stage(valid, "changes", partition_by=["table_name"])
 
 
 def raw_changes(spark: SparkSession, root: str) -> DataFrame:
