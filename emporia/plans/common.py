@@ -13,9 +13,12 @@ from emporia.sources.tables import Tables
 def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB, staged: bool = True) -> DataFrame:
     """Valid change records (with row image and source map) of the business db.
 
-    With ``staged`` the topic is parsed once and stored partitioned by
-    source table, so the several tables a job joins each cost one
-    partition scan and the JSON is parsed a single time.
+    With ``staged`` the topic is parsed once and stored sorted by source
+    table within each file, so a read of one table skips the row groups of
+    the others through Parquet statistics (the table filter is pushed to
+    the scan), and the JSON is parsed a single time.  Sorting rather than
+    partitioning by table keeps one file per task instead of one per task
+    and table.
     """
     raw = raw_changes(spark, root)
     valid = valid_changes(parse_changes(raw, db))
