@@ -119,6 +119,20 @@ def latest_by(df: DataFrame, keys: list[str] | str, order: list[str] | str = "of
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in rest])
 
 
+def shortest_number_text(x: Column) -> Column:
+    """A floating-point value as plain decimal text without a trailing ``.0`` (1000.0 -> 1000).
+
+    Spark prints doubles with Java's shortest digits but adds ``.0`` to whole
+    values and switches to scientific notation outside [1e-3, 1e7); those
+    go through an exact decimal with trailing zeros removed.
+    """
+    plain = F.regexp_replace(x.cast("string"), r"\.0$", "")
+    wide = F.regexp_replace(F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", "")
+    sci = F.abs(x) >= F.lit(1e7)
+    tiny = (F.abs(x) < F.lit(1e-3)) & (x != F.lit(0.0))
+    return F.when(x.isNull(), F.lit(None).cast("string")).when(sci | tiny, wide).otherwise(plain)
+
+
 def cdc_snapshot(df: DataFrame, table: str, key: str, ts_ms: int,
                  db: str = BUSINESS_DB, rename: dict[str, str] | None = None,
                  drop: Iterable[str] = ()) -> DataFrame:
@@ -135,6 +149,8 @@ def cdc_snapshot(df: DataFrame, table: str, key: str, ts_ms: int,
         dtype = df.schema[c].dataType.simpleString()
         if dtype.startswith("timestamp"):
             text = F.unix_millis(F.col(c).cast("timestamp")).cast("string")
+        elif dtype in ("float", "double"):
+            text = shortest_number_text(F.col(c))
         else:
             text = F.col(c).cast("string")
         entries.extend([F.lit(rename.get(c, c)), text])
