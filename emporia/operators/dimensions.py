@@ -94,7 +94,8 @@ def dim_apply_changes(routed: DataFrame) -> DataFrame:
 
     Per sink table and row key, in ``(ts_ms, offset)`` order: a delete
     removes the row; other ops set every cell whose new value is non-null
-    and non-empty and leave other cells as they were.  Written as
+    and non-empty and leave other cells as they were.  A row exists while
+    it has at least one cell, as in a wide-column store.  Written as
     aggregations (last delete, then the last good value of each cell after
     it), so a row key with many changes needs no sort.
     """
