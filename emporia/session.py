@@ -1,9 +1,9 @@
 """A SparkSession configured for the warehouse jobs.
 
 On a cluster the session usually exists already; ``configure`` only adds
-the settings the jobs rely on.  ``checkpoint_dir`` returns the shared
-folder named by ``spark.checkpoint.dir`` and sets one only where the
-session names none (local runs and tests).
+the settings the jobs rely on.  The folder for staged intermediates,
+``spark.checkpoint.dir``, is fixed when a session starts: a cluster names a
+shared one, and ``local_session`` takes it as an argument.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "emporia",
-                  memory: str = "16g") -> SparkSession:
+                  memory: str = "16g", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session for development runs and tests."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
@@ -37,20 +37,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
-
-
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared checkpoint folder of the session, set from ``fallback`` if unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(current)
-        return current
-    if fallback is None:
-        raise ValueError("spark.checkpoint.dir is not set and no fallback folder was given")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback

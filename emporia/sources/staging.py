@@ -6,13 +6,13 @@ branch then scans only its partition instead of re-parsing the JSON, and
 the lineage is cut, so a lost executor costs a re-read of the staged files
 rather than a re-parse of the topic.
 
-The folder is ``spark.checkpoint.dir`` of the session.  Only a local
-session without that setting gets a fresh folder of its own.
+The folder is ``spark.checkpoint.dir`` of the session.  A session without
+that setting stages below its warehouse folder, which every executor of a
+cluster can reach as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,17 +22,18 @@ def staging_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="emporia-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_staged"
+
+
+def staging_path(spark: SparkSession, name: str) -> str:
+    """A new folder name below the staging root, used by nothing else."""
+    return f"{staging_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Writes ``df`` once under the staging root and returns the table read back."""
     spark = df.sparkSession
-    path = f"{staging_root(spark)}/{name}-{uuid.uuid4().hex}"
+    path = staging_path(spark, name)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

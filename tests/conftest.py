@@ -11,13 +11,13 @@ import tempfile
 
 import pytest
 
-from emporia.session import checkpoint_dir, local_session
+from emporia.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session(8, shuffle_partitions=8, memory="8g")
-    checkpoint_dir(session, tempfile.mkdtemp(prefix="emporia-test-ckpt-"))
+    session = local_session(8, shuffle_partitions=8, memory="8g",
+                            checkpoint_dir=tempfile.mkdtemp(prefix="emporia-test-"))
     yield session
     session.stop()
 
