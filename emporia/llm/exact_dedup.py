@@ -25,7 +25,9 @@ from emporia.llm.words import SPACE
 from emporia.sources.staging import stage, staging_path
 
 STATE = "digest binary, first struct<key:long,locator:string>, documents long"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk.  Without preallocated files a state store takes the space of its keys, not megabytes whatever it holds.
+STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+         "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def normalised(text: str) -> Column:
@@ -48,14 +50,15 @@ def keep_state(digests: DataFrame, path: str) -> DataFrame:
 
     # An empty first output, so that a stream without documents has a state as well.
     spark.range(0).selectExpr("binary('') digest", "struct(id key, '' locator) first", "id documents").write.mode("overwrite").parquet(f"{path}/states/batch=-1")
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STORE}
+    for name, value in STORE.items():
+        spark.conf.set(name, value)
     try:
         (state.writeStream.outputMode("update").option("checkpointLocation", f"{path}/checkpoint")
          .trigger(availableNow=True).foreachBatch(changed).start().awaitTermination())
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     states = spark.read.schema(f"{STATE}, batch long").parquet(f"{path}/states")
     return (states.groupBy("digest").agg(F.max_by(F.struct("first", "documents"), "batch").alias("last"))
             .select("digest", "last.first", "last.documents"))
