@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from pyspark.sql import functions as F
 from emporia.llm.words import small_batches
 
 #: The most words whose ids a worker remembers; further words are encoded each time they occur.
-REMEMBERED = 300_000
+REMEMBERED = 450_000
 FILE_SCHEMA = "file int, start_in_file long, n_tokens long, ids array<int>"
 
 
@@ -45,17 +47,21 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, np.ndarray] = {"": np.empty(0, np.int32)}
+        #: The ids of each word as the bytes of 32-bit integers.
+        self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
+    def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
+        """The ids of each text and the end id, as the bytes of 32-bit integers."""
         split = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        new = list({w for words in split for w in words if w not in self.known})
-        found = dict(zip(new, (np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        room = REMEMBERED - len(self.known)
-        known = self.known
-        end = np.array([end_id], np.int32)
-        out = [np.concatenate([*(known[w] if w in known else found[w] for w in words), end]) for words in split]
-        known.update((w, found[w]) for w in new[:max(room, 0)])
+        known, end = self.known, array("i", [end_id]).tobytes()
+        new = list(set(chain.from_iterable(split)).difference(known))
+        room = max(REMEMBERED - len(known), 0)
+        for i in range(0, len(new), 10_000):
+            part = new[i:i + 10_000]
+            known.update(zip(part, (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        out = [b"".join(map(known.__getitem__, words)) + end for words in split]
+        for word in new[room:]:
+            del known[word]
         return out
 
 
@@ -71,12 +77,12 @@ def write_tokens(df: DataFrame, vocabulary: str, end_id: int, path: str, key: st
         file, start = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, text):
             rows = encoder(vocabulary).encode(batch.column(text).to_pylist(), end_id)
-            sizes = np.array([len(r) for r in rows], np.int64)
+            sizes = np.array([len(r) // 4 for r in rows], np.int64)
             ends = np.cumsum(sizes)
             offsets = np.concatenate([[0], ends]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(key), pa.array(np.full(len(rows), file, np.int32)), pa.array(start + ends - sizes), pa.array(sizes),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))],
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))],
                 [key, "file", "start_in_file", "n_tokens", "ids"])
             start += int(ends[-1])
 
