@@ -40,16 +40,16 @@ def keep_state(digests: DataFrame, path: str) -> DataFrame:
 
     ``path`` holds the stream's checkpoint and the changed states of each
     batch; a further call with it carries on.  A batch that runs twice
-    replaces its own output.
+    writes the same states again, which changes nothing.
     """
     spark = digests.sparkSession
     state = digests.groupBy("digest").agg(F.min(F.struct("key", "locator")).alias("first"), F.count("*").alias("documents"))
 
     def changed(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/states/batch={number}")
+        batch.write.mode("append").parquet(f"{path}/states/batch={number}")
 
     # An empty first output, so that a stream without documents has a state as well.
-    spark.range(0).selectExpr("binary('') digest", "struct(id key, '' locator) first", "id documents").write.mode("overwrite").parquet(f"{path}/states/batch=-1")
+    spark.range(0).selectExpr("binary('') digest", "struct(id key, '' locator) first", "id documents").limit(0).write.mode("append").parquet(f"{path}/states/batch=-1")
     before = {name: spark.conf.get(name, None) for name in STORE}
     for name, value in STORE.items():
         spark.conf.set(name, value)
