@@ -31,9 +31,12 @@ def parse_changes(raw: DataFrame, db: str = BUSINESS_DB) -> DataFrame:
     source, image, reason``; ``reason`` is null for a valid record.  The row
     image is ``before`` for a delete and ``after`` otherwise.
     """
-    parsed = with_parsed(raw, ["offset", "kafka_ts", "value"],
-                         _is_obj=F.json_object_keys("value").isNotNull(),
-                         _e=F.from_json("value", CHANGE_ENVELOPE))
+    # A variant keeps numbers apart from strings: numbers come out in their
+    # shortest plain form, quoted text as it was written.
+    read = with_parsed(raw, ["offset", "kafka_ts", "value"],
+                       _is_obj=F.json_object_keys("value").isNotNull(), _v=F.try_parse_json("value"))
+    parsed = with_parsed(read, ["offset", "kafka_ts", "value", "_is_obj"], _e=F.struct(*[
+        F.try_variant_get("_v", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in CHANGE_ENVELOPE]))
     image = F.when(F.col("_e.op") == "d", F.col("_e.before")).otherwise(F.col("_e.after"))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))

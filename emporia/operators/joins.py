@@ -25,10 +25,12 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
     if upper_ms < lower_ms:
         raise ValueError("upper bound below lower bound")
     width = max(upper_ms - lower_ms, 1)
-    r = right.withColumn("_ij_b", F.floor(F.col(right_ts) / F.lit(width)).cast("bigint"))
-    lo = F.floor((F.col(left_ts) + F.lit(lower_ms)) / F.lit(width)).cast("bigint")
-    hi = F.floor((F.col(left_ts) + F.lit(upper_ms)) / F.lit(width)).cast("bigint")
-    lft = left.withColumn("_ij_b", F.explode(F.sequence(lo, hi)))
+    # A left row lies in one time bucket and a right row in each that it can match,
+    # so an outer join extends a left row with nulls only if it has no match at all.
+    lft = left.withColumn("_ij_b", F.floor(F.col(left_ts) / F.lit(width)).cast("bigint"))
+    lo = F.floor((F.col(right_ts) - F.lit(upper_ms)) / F.lit(width)).cast("bigint")
+    hi = F.floor((F.col(right_ts) - F.lit(lower_ms)) / F.lit(width)).cast("bigint")
+    r = right.withColumn("_ij_b", F.explode(F.sequence(lo, hi)))
     cond = ((lft[left_key] == r[right_key]) & (lft["_ij_b"] == r["_ij_b"])
             & (r[right_ts] >= lft[left_ts] + F.lit(lower_ms))
             & (r[right_ts] <= lft[left_ts] + F.lit(upper_ms)))

@@ -20,7 +20,7 @@ def weighted_preference(weights: DataFrame, class_weight: DataFrame, model: str
         F.col("value").alias("class"), "band", "weight")
     cw = class_weight.select("class", F.col("class_weight").cast("decimal(6,3)").alias("cw"))
     prod = w.join(cw, "class", "left").withColumn(
-        "p", (F.col("weight") * F.coalesce(F.col("cw"), F.lit(0))).cast("decimal(10,4)"))
+        "p", (F.col("weight") * F.coalesce(F.col("cw"), F.lit(0))))
     totals = prod.groupBy("band").agg(F.sum("p").cast("decimal(10,4)").alias("total"))
     pos = prod.filter(F.col("p") > 0).withColumn("_neg", -F.col("p"))
     top = first_per_key(pos.select("band", "_neg", "class"), "band", ["_neg", "class"]).select(

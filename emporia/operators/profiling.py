@@ -479,7 +479,8 @@ def order_profile_vectors(first_orders: DataFrame, labels: DataFrame, body: Data
                           tz: str = BUSINESS_TZ) -> DataFrame:
     """Each user's first order line with body measures, labels and weight vectors.
 
-    Body records within ``body_bound_ms`` of the order pair with it; vectors
+    Body records within ``body_bound_ms`` of the order pair with it, and
+    users without one keep their row; vectors
     are unscaled weights of the time slot, price level (of the line amount),
     level-1 category and brand (unlisted ones use the default row).  Each
     user's last row per ``size_ms`` window is kept.
@@ -487,7 +488,7 @@ def order_profile_vectors(first_orders: DataFrame, labels: DataFrame, body: Data
     b = body.select(F.col("uid").alias("_buid"), F.col("ts_ms").alias("_bts"), "body_offset",
                     "height", "unit_height", "weight", "unit_weight")
     fo = first_orders.withColumnRenamed("user_id", "uid")
-    j = interval_join(fo, b, "uid", "_buid", "create_time", "_bts", -body_bound_ms, body_bound_ms)
+    j = interval_join(fo, b, "uid", "_buid", "create_time", "_bts", -body_bound_ms, body_bound_ms, "left")
     j = j.join(labels.select("uid", "birthday", "age", "decade", "zodiac_sign", "gender"), "uid", "left")
     j = j.join(product.select("sku_id", "tm_name", "category1_name"), "sku_id", "left")
     j = j.withColumn("time_slot", time_slot(F.col("create_time"), tz))
@@ -499,7 +500,7 @@ def order_profile_vectors(first_orders: DataFrame, labels: DataFrame, body: Data
     rows = j.select("uid", "id", "order_id", "sku_id", "create_time", "split_total_amount", "body_offset",
                     "height", "unit_height", "weight", "unit_weight", "birthday", "age", "decade",
                     "zodiac_sign", "gender", "time_slot", "price_level", "category1_name", "tm_name",
-                    "time_code", "price_code", "c1_code", "tm_code", F.col("_bts").alias("ts_ms"))
+                    "time_code", "price_code", "c1_code", "tm_code", F.coalesce("_bts", "create_time").alias("ts_ms"))
     last = state.last_per_window(rows, "uid", "ts_ms", size_ms, ["ts_ms", "body_offset"])
     return last
 

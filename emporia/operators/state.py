@@ -28,10 +28,11 @@ def _order(order) -> Column:
 
 
 def first_per_key(df: DataFrame, key, order) -> DataFrame:
-    """The first row of every key by ``order`` (a ``min_by`` aggregation)."""
+    """The first row of every key by ``order`` (a ``min_by`` aggregation); null order values come last."""
     key = _cols(key)
     rest = [c for c in df.columns if c not in key]
-    agg = df.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), _order(order)).alias("_f"))
+    nulls_last = F.struct(*[x for c in _cols(order) for x in (F.col(c).isNull(), F.col(c))])
+    agg = df.groupBy(*key).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), nulls_last).alias("_f"))
     return agg.select(*key, *[F.col("_f")[c].alias(c) for c in rest])
 
 
@@ -195,35 +196,37 @@ def local_first(df: DataFrame, key, order) -> DataFrame:
         for pdf in batches:
             if pdf.empty:
                 continue
-            k = pdf[key]
-            prev = k.shift(1)
-            if last is not None:
-                prev.iloc[0] = last.to_numpy()
-            new = (k != prev).any(axis=1) | k.isna().any(axis=1)
-            last = k.iloc[-1].copy()
-            yield pdf[new.to_numpy()]
+            new = np.zeros(len(pdf), dtype=bool)
+            for i, c in enumerate(key):
+                values = pdf[c].to_numpy()  # compared in their own type: 64-bit ids stay exact
+                new[1:] |= values[1:] != values[:-1]
+                new[0] |= last is None or values[0] != last[i]
+                new |= pdf[c].isna().to_numpy()
+            last = [pdf[c].iloc[-1] for c in key]
+            yield pdf[new]
 
     return df.sortWithinPartitions(*key, *order).mapInPandas(firsts, schema)
 
 
-def bloom_dedup(df: DataFrame, key, order, n: int = 1_000_000, p: float = 0.01,
-                partitions: int | None = None) -> DataFrame:
+def bloom_dedup(df: DataFrame, key, order, n: int = 1_000_000, p: float = 0.01) -> DataFrame:
     """Drops rows whose key a Bloom filter has (probably) seen before.
 
     Rows are hash-partitioned by key, so every repeat of a key meets the
     same filter; each partition keeps one filter of ``m`` bits sized for
     ``n`` keys at false-positive rate ``p``, and scans its rows in ``order``.
     A false positive drops a key that was new -- the price of the filter's
-    fixed, small memory.  Choose ``partitions`` so that no partition holds
-    more than ``n`` distinct keys.  The two 64-bit key hashes are computed
+    fixed, small memory.  The distinct keys are estimated first, and the rows
+    go to so many partitions that each filter gets half of ``n`` keys at
+    most, which leaves room for uneven partitions.  The two key hashes are computed
     by Spark; the tasks only probe and set bits, one Arrow batch at a time.
     """
     key = _cols(key)
     m, k = bloom_parameters(n, p)
     hashed = local_first(df, key, order).withColumn("_h1", F.xxhash64(*key)).withColumn(
         "_h2", F.hash(*key).cast("long"))
-    parts = hashed.repartition(partitions, *key) if partitions else hashed.repartition(*key)
-    parts = parts.sortWithinPartitions(*_cols(order))
+    keys = df.agg(F.approx_count_distinct(F.struct(*key))).first()[0]
+    shuffled = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = hashed.repartition(max(shuffled, -(-2 * keys // n)), *key).sortWithinPartitions(*_cols(order))
     schema = hashed.schema
 
     def probe(batches):
@@ -245,12 +248,3 @@ def bloom_dedup(df: DataFrame, key, order, n: int = 1_000_000, p: float = 0.01,
 
     out = parts.mapInPandas(probe, schema)
     return out.drop("_h1", "_h2")
-
-
-def with_row_order(df: DataFrame, key, order, name: str = "rank") -> DataFrame:
-    """Adds the 1-based position of each row within its key (a window)."""
-    w = Window.partitionBy(*_cols(key)).orderBy(*[F.col(c) for c in _cols(order)])
-    return df.withColumn(name, F.row_number().over(w))
-
-
-LONG = T.LongType()

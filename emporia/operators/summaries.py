@@ -112,7 +112,8 @@ def user_login_window(pages: DataFrame, size="10 seconds", gap_days: int = 8,
 
 def cart_add_uu_window(cart: DataFrame, size="2 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
     """Users whose first cart addition of the day falls in each window."""
-    firsts = state.daily_first(cart.select("user_id", "ts_ms", "offset"), "user_id", "ts_ms",
+    timed = cart.filter(F.col("ts_ms").isNotNull())
+    firsts = state.daily_first(timed.select("user_id", "ts_ms", "offset"), "user_id", "ts_ms",
                                ["ts_ms", "offset"], tz)
     agg = with_window(firsts, "ts_ms", size).groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cart_add_uu_ct"))

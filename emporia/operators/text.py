@@ -1,7 +1,7 @@
 """Text jobs: search-phrase tokens and comment moderation.
 
 Both compare texts with a word table.  Phrases are tokenized by one JVM
-regular expression built from the dictionary, whose size is checked first.
+regular expression built from the dictionary of category names.
 Comments are matched against the lexicon by a join on each character of the
 text and the first character of each word, followed by an exact substring
 test -- every occurrence is found, overlapping ones included, for lexicons
@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from emporia.functions.labels import last_segment
 from emporia.operators.state import first_per_key
 
-# Largest dictionary turned into one tokenizer pattern.
-MAX_DICTIONARY_WORDS = 20_000
-
 
 def read_word_list(words: DataFrame, column: str = "word") -> DataFrame:
     """Distinct words of a word-list table, exact text, without the empty entry."""
@@ -33,17 +30,17 @@ def _java_quote(word: str) -> str:
 def tokenizer_pattern(dictionary: DataFrame, column: str = "word") -> str:
     """Regex: longest dictionary word, else an ASCII letter/digit run, else one Han character.
 
-    Words are tried longest first, so the leftmost match at each position is
-    the longest dictionary word starting there.
+    Words are grouped by their first character and tried longest first, so
+    the match at each position is the longest dictionary word starting there,
+    and only words with the right beginning are tried.
     """
     words = dictionary.select(F.col(column).alias("w")).filter(
         F.col("w").isNotNull() & (F.col("w") != "")).distinct()
-    n = words.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary of {n} words exceeds {MAX_DICTIONARY_WORDS}; "
-                         "split it or raise MAX_DICTIONARY_WORDS")
-    listed = [r.w for r in words.orderBy(F.length("w").desc(), "w").collect()]
-    alts = [_java_quote(w) for w in listed] + ["[a-z0-9]+", r"\p{IsHan}"]
+    rests: dict[str, list[str]] = {}
+    for row in words.collect():
+        rests.setdefault(row.w[0], []).append(row.w[1:])
+    alts = [_java_quote(first) + "(?:" + "|".join(_java_quote(w) if w else "" for w in sorted(rest, key=lambda w: (-len(w), w))) + ")"
+            for first, rest in sorted(rests.items())] + ["[a-z0-9]+", r"\p{IsHan}"]
     return "(" + "|".join(alts) + ")"
 
 
@@ -61,13 +58,13 @@ def category_dictionary(category: DataFrame) -> DataFrame:
 
 
 def moderate_exact(comments: DataFrame, words: DataFrame, key=("order_id", "ts_ms"),
-                   order: str = "comment_offset") -> DataFrame:
+                   order=("comment_offset", "order_offset")) -> DataFrame:
     """Grade P0 where the last ASCII-comma segment of the comment is a listed word.
 
     Repeats of ``key`` are dropped first (lowest ``order`` stays).  The word
     table is joined on the segment, so its size is not limited.
     """
-    rows = first_per_key(comments, list(key), order)
+    rows = first_per_key(comments, list(key), [c for c in order if c in comments.columns])
     seg = rows.withColumn("_seg", last_segment(F.col("comment_txt"), ","))
     lex = read_word_list(words).select(F.col("word").alias("_seg"), F.col("word").alias("_hit"))
     j = seg.join(lex, "_seg", "left")
@@ -80,10 +77,6 @@ def moderate_exact(comments: DataFrame, words: DataFrame, key=("order_id", "ts_m
         F.when(hit, F.col("_hit")).otherwise("").alias("violation_msg"))
 
 
-# Most distinct word lengths a lexicon may have; each adds one candidate per text position.
-MAX_WORD_LENGTHS = 1000
-
-
 def find_words(texts: DataFrame, key: list[str], text: str, words: DataFrame) -> DataFrame:
     """Every lexicon word occurring in each text: ``key..., hits`` (array).
 
@@ -94,19 +87,20 @@ def find_words(texts: DataFrame, key: list[str], text: str, words: DataFrame) ->
     size, each matches at most one word, and nothing is truncated.
     """
     lex = read_word_list(words)
-    # The distinct word lengths: a short list, checked before it is used.
+    # The distinct word lengths: at most as many as the longest word has characters.
     lengths = sorted(r.n for r in lex.select(F.length("word").alias("n")).distinct().collect())
-    if len(lengths) > MAX_WORD_LENGTHS:
-        raise ValueError(f"lexicon has {len(lengths)} distinct word lengths; at most {MAX_WORD_LENGTHS}")
     hit_type = "array<string>"
     if not lengths:
         return texts.select(*key, F.array().cast(hit_type).alias("hits")).filter(F.lit(False))
+    # Cut from an array of characters, a word costs its own length wherever it stands in the text.
     rows = (texts.filter(F.col(text).isNotNull() & (F.length(text) > 0))
-            .select(*key, text, F.length(text).alias("_len")))
-    pos = rows.select(*key, text, "_len", F.explode(F.sequence(F.lit(1), F.col("_len"))).alias("_i"))
-    cand = (pos.select(*key, text, "_len", "_i", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_n"))
-            .filter(F.col("_i") + F.col("_n") - 1 <= F.col("_len"))
-            .select(*key, "_i", "_n", F.substring(F.col(text), F.col("_i"), F.col("_n")).alias("word")))
+            .select(*key, F.split(F.col(text), "").alias("_chars")))
+
+    def words_at(i):
+        fitting = F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: i + n - 1 <= F.size("_chars"))
+        return F.transform(fitting, lambda n: F.struct(i.alias("_i"), n.alias("_n"), F.array_join(F.slice("_chars", i, n), "").alias("word")))
+
+    cand = rows.select(*key, F.inline(F.flatten(F.transform(F.sequence(F.lit(1), F.size("_chars")), words_at))))
     found = cand.join(lex, "word", "inner")
     first = found.groupBy(*key, "word").agg(F.min("_i").alias("_p"), F.first("_n").alias("_n"))
     hits = first.groupBy(*key).agg(

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from emporia.functions.labels import WEIGHT_BANDS
 from emporia.operators import facts, logs, profiling
+from emporia.operators.cdc import latest_by
 from emporia.plans.common import changes, tables
 from emporia.plans.common import logs as parsed_logs
 from emporia.sources.weights import read_weights
 
-# Reference date for ages: the end of the data period (2026-03-15).
+# More milliseconds than lie between any two records.
+ANY_TIME = 10**13
+# Reference date for ages: the end of the data period.
 DEFAULT_AS_OF = "2026-03-15"
 
 # Weight of each search class in the preference score, keyed by the class
@@ -109,11 +112,8 @@ def _declared(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     t = tables(spark, root)
     headers = profiling.order_headers(ch)
     lines = profiling.order_lines(ch)
-    pairs = profiling.order_header_line_join(headers, lines, bound_ms=60_000)
-    # One row per line: the pair of the line's latest record and its nearest header.
-    pairs = pairs.withColumn("_gap", F.abs(F.col("line_ts_ms") - F.col("ts_ms")))
-    from emporia.operators.state import first_per_key
-    pairs = first_per_key(pairs, "detail_id", ["_gap", "header_offset", "line_offset"]).drop("_gap")
+    # One row per line: its latest record with the latest header of its order, however far apart.
+    pairs = profiling.order_header_line_join(latest_by(headers, "order_id"), latest_by(lines, "detail_id"), bound_ms=ANY_TIME)
     pairs = profiling.nearest_search(pairs, _events(spark, root))
     labels = profiling.user_base_labels(ch, as_of)
     return profiling.declared_band_scores(pairs, labels, _product(spark, root), _weights(spark, root),
@@ -152,7 +152,7 @@ def user_age_band_merge(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
 def weighted_preference(spark: SparkSession, root: str, class_weight: dict | None = None,
                         model: str = "declared") -> DataFrame:
     from emporia.operators.preference import weighted_preference as wp
-    cw = class_weight or DEFAULT_CLASS_WEIGHT
+    cw = DEFAULT_CLASS_WEIGHT if class_weight is None else class_weight
     cw_df = spark.createDataFrame([(k, str(v)) for k, v in cw.items()], "class string, class_weight string")
     return wp(_weights(spark, root), cw_df, model)
 

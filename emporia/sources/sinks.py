@@ -1,46 +1,53 @@
 """Writers of the warehouse outputs.
 
 Keyed tables (facts with a primary key, dimension tables) are stored as
-numbered versions below one folder: ``<path>/version=<n>/``.  A merge reads
+numbered versions below one folder: ``<path>/version=<n>/attempt=<id>/``.  A merge reads
 the latest complete version, combines it with new rows, and writes version
-``n + 1``; it never overwrites the files it reads, so a failed write leaves
-the previous version intact, and writing the same batch again under the
-same version number is skipped, which makes replays harmless.
+``n + 1``.  Only an attempt with Spark's ``_SUCCESS`` marker counts, and each
+try writes a folder of its own: what a dead write left behind is neither
+read nor in the way.  A version that is complete is not written again, which
+makes replays harmless.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from emporia.operators.state import last_per_key
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def complete_parts(spark: SparkSession, path: str, part: str = "version") -> dict[int, str]:
+    """The folder of each numbered part of a table whose write was finished."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{part}=*/attempt=*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = sorted(str(f.getPath().getParent()) for f in found)
+    return {int(re.search(rf"/{part}=(-?\d+)/attempt=", f)[1]): f for f in reversed(folders)}
+
+
+def write_part(df: DataFrame, path: str, number: int, part: str = "version", partition_by=()) -> None:
+    """Writes one numbered part of a table, unless a finished write of it exists."""
+    if number not in complete_parts(df.sparkSession, path, part):
+        df.write.partitionBy(*partition_by).parquet(f"{path}/{part}={number}/attempt={uuid.uuid4().hex}")
+
+
+def read_parts(spark: SparkSession, path: str, part: str = "version") -> DataFrame:
+    """All finished parts of a table, with their number."""
+    return spark.read.option("basePath", path).parquet(*complete_parts(spark, path, part).values()).drop("attempt")
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
     """Number of the newest complete version of a keyed table, or None."""
-    df = _read_or_none(spark, path)
-    if df is None or "version" not in df.columns:
-        return None
-    row = df.select(F.max("version").alias("v")).first()
-    return None if row is None or row.v is None else int(row.v)
+    return max(complete_parts(spark, path), default=None)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The current rows of a keyed table (its newest version)."""
-    v = latest_version(spark, path)
-    if v is None:
-        return None
-    return spark.read.parquet(f"{path}/version={v}")
+    versions = complete_parts(spark, path)
+    return spark.read.parquet(versions[max(versions)]) if versions else None
 
 
 def write_upsert(df: DataFrame, path: str, key, order, deleted: str | None = None,
@@ -63,14 +70,14 @@ def write_upsert(df: DataFrame, path: str, key, order, deleted: str | None = Non
     flag = deleted or "_deleted"
     merged = incoming
     if current_v is not None:
-        old = spark.read.parquet(f"{path}/version={current_v}")
+        old = read_keyed(spark, path)
         old = old.withColumn(flag, F.lit(False)) if flag not in old.columns else old
         merged = old.select(*incoming.columns).unionByName(incoming)
     last = last_per_key(merged, keys, order)
     out = last.filter(~F.coalesce(F.col(flag), F.lit(False)))
     if not deleted:
         out = out.drop("_deleted")
-    out.write.mode("errorifexists").parquet(f"{path}/version={target}")
+    write_part(out, path, target)
     return target
 
 
@@ -137,7 +144,7 @@ def write_dimensions(routed: DataFrame, path: str, version: int | None = None) -
     target = version if version is not None else (0 if current_v is None else current_v + 1)
     if current_v is not None and target <= current_v:
         return target
-    applied.write.mode("errorifexists").parquet(f"{path}/version={target}")
+    write_part(applied, path, target)
     return target
 
 

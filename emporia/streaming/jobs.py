@@ -14,12 +14,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from emporia.functions.time import BUSINESS_TZ, local_date
 from emporia.operators import cdc, facts, logs
 from emporia.schemas import TOPIC
-from emporia.sources.sinks import write_upsert
+from emporia.sources.sinks import complete_parts, read_parts, write_part, write_upsert
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -51,39 +50,35 @@ def with_event_time(df: DataFrame, fields=("ts_ms", "ts"), delay: str = "5 secon
     return df.withColumn(out, F.timestamp_millis(ms)).withWatermark(out, delay)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
 def stage_changes(batch: DataFrame, batch_id: int, staged: str, quarantine: str) -> None:
     """One batch of the change topic: valid records by table, rejects to quarantine."""
-    spark = batch.sparkSession
-    target = f"{staged}/batch={batch_id}"
-    if _exists(spark, target):
-        return
     parsed = cdc.parse_changes(batch).persist()
-    parsed.filter(F.col("reason").isNotNull()).select("offset", "value", "reason").write.mode(
-        "overwrite").parquet(f"{quarantine}/batch={batch_id}")
-    (cdc.valid_changes(parsed).write.mode("errorifexists").partitionBy("table_name").parquet(target))
+    write_part(parsed.filter(F.col("reason").isNotNull()).select("offset", "value", "reason"), quarantine, batch_id, "batch")
+    write_part(cdc.valid_changes(parsed), staged, batch_id, "batch", ["table_name"])
     parsed.unpersist()
 
 
 def order_detail_upsert(batch: DataFrame, batch_id: int, images: str, out: str) -> None:
-    """One batch of decoded changes merged into current row images, then the fact rebuilt."""
+    """One batch of decoded changes merged into current row images, then the fact rebuilt.
+
+    The fact of a batch is whole: a line that is gone from the images is gone
+    from it as well.
+    """
     rows = cdc.changes_with_image(batch).filter(F.col("table_name").isin(
         "order_detail", "order_info", "order_detail_activity", "order_detail_coupon"))
     keyed = rows.select("table_name", F.col("image")["id"].alias("row_id"), "offset", "op", "ts_ms",
                         "before", "after", "image", (F.col("op") == "d").alias("deleted")).filter(
         F.col("row_id").isNotNull())
     write_upsert(keyed, images, ["table_name", "row_id"], "offset", deleted="deleted", version=batch_id)
-    current = batch.sparkSession.read.parquet(f"{images}/version={batch_id}")
-    fact = facts.order_detail_current(current.drop("row_id", "deleted"))
-    write_upsert(fact.withColumn("_v", F.lit(batch_id)).withColumn("_gone", F.lit(False)),
-                 out, "id", "_v", deleted="_gone", version=batch_id)
+    current = batch.sparkSession.read.parquet(complete_parts(batch.sparkSession, images)[batch_id])
+    write_part(facts.order_detail_current(current.drop("row_id", "deleted")), out, batch_id)
+
+
+def start_order_detail(stream: DataFrame, images: str, out: str, checkpoint: str, trigger: dict | None = None):
+    """Starts the job that keeps the order-line fact current from the change topic; returns the running query."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda b, i: order_detail_upsert(cdc.valid_changes(cdc.parse_changes(b)), i, images, out))
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 def summary_batch(batch: DataFrame, batch_id: int, history: str, out: str,
@@ -91,23 +86,19 @@ def summary_batch(batch: DataFrame, batch_id: int, history: str, out: str,
                   ts: str, tz: str = BUSINESS_TZ) -> None:
     """Appends a batch to the history and rewrites the summary of the days it touched."""
     spark = batch.sparkSession
-    part = f"{history}/batch={batch_id}"
-    if not _exists(spark, part):
-        rows = parse(batch).withColumn("day", local_date(F.col(ts), tz).cast("string"))
-        rows.write.mode("errorifexists").partitionBy("day").parquet(part)
-    days = [r.day for r in spark.read.parquet(part).select("day").distinct().collect() if r.day]
-    target = f"{out}/version={batch_id}"
-    if not days or _exists(spark, target):
+    write_part(parse(batch).withColumn("day", local_date(F.col(ts), tz).cast("string")), history, batch_id, "batch", ["day"])
+    stored = read_parts(spark, history, "batch").withColumn("day", F.col("day").cast("string"))
+    days = [r.day for r in stored.filter(F.col("batch") == batch_id).select("day").distinct().collect() if r.day]
+    if not days:
         return
     # Windows and first visits never span local midnight, so each day is recomputed on its own.
-    hist = spark.read.parquet(history).filter(F.col("day").isin(days))
-    summary = summarize(hist.drop("batch", "day")).filter(F.col("cur_date").isin(days))
-    summary.write.mode("errorifexists").parquet(target)
+    summary = summarize(stored.filter(F.col("day").isin(days)).drop("batch", "day"))
+    write_part(summary.filter(F.col("cur_date").isin(days)), out, batch_id)
 
 
 def read_serving(spark: SparkSession, out: str) -> DataFrame:
     """The serving view of a streamed summary: each day from its newest version."""
-    allv = spark.read.parquet(out)
+    allv = read_parts(spark, out)
     newest = allv.groupBy("cur_date").agg(F.max("version").alias("version"))
     return allv.join(newest, ["cur_date", "version"], "left_semi").drop("version")
 

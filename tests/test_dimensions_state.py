@@ -142,3 +142,23 @@ def test_tumble_keyed_and_global(spark):
                      ("2026-03-01 00:00:05", "2026-03-01 00:00:10", "2026-03-01", "b", 1)]
     total = summaries.tumble(df, "ts", "10 seconds").collect()
     assert [(r.stt, r.rows) for r in total] == [("2026-03-01 00:00:00", 3)]
+
+
+def test_bloom_dedup_keeps_most_keys_when_they_exceed_one_filter(spark):
+    from emporia.operators.state import bloom_dedup
+    rows = spark.range(20_000).selectExpr("id + 9007199254740992 k", "id o")
+    assert bloom_dedup(rows.unionByName(rows), "k", "o", n=1000).count() >= 19_800
+
+
+def test_first_per_key_takes_a_null_order_last(spark):
+    from emporia.operators.state import first_per_key
+    rows = spark.createDataFrame([(1, None, "a"), (1, 5, "b"), (2, None, "c")], "k int, o int, v string")
+    assert {(r.k, r.v) for r in first_per_key(rows, "k", "o").collect()} == {(1, "b"), (2, "c")}
+
+
+def test_outer_interval_join_never_extends_a_matched_row(spark):
+    from emporia.operators.joins import interval_join
+    left = spark.createDataFrame([(1, 99), (1, 500), (1, None)], "k int, t long")
+    right = spark.createDataFrame([(1, 101), (1, 95)], "rk int, rt long")
+    got = sorted(map(tuple, interval_join(left, right, "k", "rk", "t", "rt", -10, 10, "left").select("t", "rt").collect()), key=str)
+    assert got == [(500, None), (99, 101), (99, 95), (None, None)]

@@ -62,3 +62,30 @@ def test_with_event_time_prefers_first_present_field(spark):
     df = spark.createDataFrame([(1772294400000, None), (None, 1772294401000)], "ts_ms long, ts long")
     out = with_event_time(df, delay="3 seconds").select(F.unix_millis("event_time").alias("ms")).collect()
     assert [r.ms for r in out] == [1772294400000, 1772294401000]
+
+
+def test_order_detail_stream_applies_deletes_and_survives_a_dead_write(spark, data_dir):
+    from emporia.plans import warehouse
+    from emporia.sources.sinks import read_keyed
+    root = os.path.join(data_dir, "sf0.001")
+    source = _split_topic(spark, Tables(spark, root).path("db_changes"), 3)
+    work = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(os.path.join(work, "fact", "version=1", "attempt=dead", "_temporary"))  # left by a write that died
+
+    def run():
+        stream = jobs.read_topic_stream(spark, os.path.join(source, "*"), max_files=1)
+        jobs.start_order_detail(stream, f"{work}/images", f"{work}/fact", f"{work}/ckpt", {"availableNow": True}).awaitTermination()
+        return read_keyed(spark, f"{work}/fact")
+
+    want = warehouse.order_detail_upsert_replay(spark, root)
+    assert sorted(map(str, run().select(*want.columns).collect())) == sorted(map(str, want.collect()))
+    assert run().count() == want.count()
+
+
+def test_streamed_jobs_equal_their_batch_forms(spark, data_dir):
+    from emporia.plans import streams, warehouse
+    root = os.path.join(data_dir, "sf0.001")
+    for streamed, batch in ((streams.order_detail_fact_stream, warehouse.order_detail_upsert_replay),
+                            (streams.traffic_channel_window_stream, traffic.traffic_channel_window)):
+        want = batch(spark, root)
+        assert sorted(map(str, streamed(spark, root).select(*want.columns).collect())) == sorted(map(str, want.collect()))

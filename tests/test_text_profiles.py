@@ -164,3 +164,11 @@ def test_local_first_keeps_each_partitions_first_row_per_key(spark):
         return (r[0] or "", r[1], r[2])
     assert sorted((tuple(r) for r in got.collect()), key=order) == sorted(want, key=order)
     assert sum(1 for r in got.collect() if r.k == "hot") <= 4 * 3
+
+
+def test_a_dictionary_of_fifty_thousand_words(spark):
+    from emporia.operators.text import explode_keywords, tokenizer_pattern
+    words = spark.range(50_000).selectExpr("concat('w', id) word")
+    phrase = spark.createDataFrame([("W49999w12 xyz",)], "item string")
+    tokens = explode_keywords(phrase, "item", tokenizer_pattern(words)).orderBy("position").collect()
+    assert [t.keyword for t in tokens] == ["w49999", "w12", "xyz"]
