@@ -101,6 +101,19 @@ def price_level(amount, variant: str = "default") -> Column:
     raise ValueError(f"unknown price variant {variant!r}")
 
 
+# Product groups by level-1 category; every other product is a household one.
+CATEGORY_GROUPS = {"个护化妆": "潮流服饰", "食品饮料、保健食品": "健康食品"}
+OTHER_GROUP = "家居用品"
+
+
+def category_group(category1_name) -> Column:
+    """Product group of a level-1 category name (exact text)."""
+    found = F.lit(OTHER_GROUP)
+    for name, group in CATEGORY_GROUPS.items():
+        found = F.when(_col(category1_name) == name, group).otherwise(found)
+    return found
+
+
 def first_token(text, sep: str = " ") -> Column:
     """The text before the first ``sep`` (the whole text if there is none)."""
     return F.substring_index(_col(text), sep, 1)

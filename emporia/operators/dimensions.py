@@ -9,7 +9,7 @@ forces a broadcast of a table whose size is unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.operators.cdc import changes_with_image
@@ -53,26 +53,22 @@ def dimension_table_lifecycle(rules: DataFrame) -> DataFrame:
 
 
 def rules_at_change(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each change with the rule live for its table at the change's ``ts_ms``.
+    """Each change with the rule in force for its table at the change's ``ts_ms``.
 
-    The live rule is the last rule change (by ``seq``) whose ``ts_ms`` is not
-    later than the change; a delete rule means no rule.  The candidate rules
-    of a table are its rule changes, a short list, so the join fans out by
-    that list's length only; the change travels with its candidates, so the
-    topic is read once.
+    That is the last rule change, by ``ts_ms`` and then ``seq``, that is not
+    later than the change; a delete leaves no rule.  Snapshot rules count as
+    earlier than everything.  The rule changes of a table travel as one array,
+    so every change meets one row and picks its rule in place.
     """
-    r = rules.select(F.col("source_table").alias("table_name"), F.col("seq").alias("_seq"),
-                     F.col("op").alias("_rule_op"), "sink_table", "sink_columns",
-                     F.col("sink_row_key"), F.col("ts_ms").alias("_rule_ts"))
-    ch = changes.select("offset", "table_name", "op", "ts_ms", "image")
-    cand = ch.join(r, "table_name", "inner").filter(F.col("_rule_ts") <= F.col("ts_ms"))
-    row = F.struct("_rule_op", "sink_table", "sink_columns", "sink_row_key", "op", "ts_ms", "image")
-    picked = cand.groupBy("offset").agg(F.max_by(row, "_seq").alias("_r"))
-    return picked.filter(F.col("_r._rule_op") != "d").select(
-        "offset", F.col("_r.op").alias("op"), F.col("_r.ts_ms").alias("ts_ms"), F.col("_r.image").alias("image"),
-        F.col("_r.sink_table").alias("sink_table"),
-        F.split(F.col("_r.sink_columns"), ",").alias("columns"),
-        F.col("_r.sink_row_key").alias("sink_row_key"))
+    history = rules.filter(F.col("source_table").isNotNull()).groupBy(F.col("source_table").alias("table_name")).agg(
+        F.array_sort(F.collect_list(F.struct(
+            (F.col("op") != "r").alias("dated"), "ts_ms", "seq", F.col("op").alias("rule_op"), "sink_table",
+            F.split("sink_columns", ",").alias("columns"), "sink_row_key"))).alias("_rules"))
+    ch = changes.select("offset", "table_name", "op", "ts_ms", "image").filter(F.col("ts_ms").isNotNull())
+    past = F.filter("_rules", lambda r: ~r["dated"] | (r["ts_ms"] <= F.col("ts_ms")))
+    picked = ch.join(history, "table_name").withColumn("_r", F.try_element_at(past, F.lit(-1)))
+    return picked.filter(F.col("_r.rule_op") != "d").select(
+        "offset", "op", "ts_ms", "image", "_r.sink_table", "_r.columns", "_r.sink_row_key")
 
 
 def route_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -89,33 +85,80 @@ def route_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
     ).filter(F.col("row_key").isNotNull())
 
 
-def dim_apply_changes(routed: DataFrame) -> DataFrame:
-    """Rows of every dimension table after applying routed changes in order.
-
-    Per sink table and row key, in ``(ts_ms, offset)`` order: a delete
-    removes the row; other ops set every cell whose new value is non-null
-    and non-empty and leave other cells as they were.  A row exists while
-    it has at least one cell, as in a wide-column store.  Written as
-    aggregations (last delete, then the last good value of each cell after
-    it), so a row key with many changes needs no sort.
+CELL_KEY = ["sink_table", "row_key", "field"]
+
+
+def dimension_cells(routed: DataFrame) -> DataFrame:
+    """Every cell that routed changes set, and every delete as a cell without a field name.
+
+    Null and empty values set nothing.  Of the cells with equal ``CELL_KEY``
+    only the last by ``ts_ms`` and ``offset`` matters, so they can be merged
+    in any order and any number of times.
     """
-    key = ["sink_table", "row_key"]
-    pos = F.struct("ts_ms", "offset")
-    deletes = (routed.filter(F.col("op") == "d").groupBy(*key)
-               .agg(F.max(pos).alias("_del")))
-    cells = (routed.filter(F.col("op") != "d")
-             .select(*key, "ts_ms", "offset", F.explode("cells").alias("field", "value"))
-             .filter(F.col("value").isNotNull() & (F.col("value") != "")))
-    after = (cells.join(deletes, key, "left")
-             .filter(F.col("_del").isNull() | (F.struct("ts_ms", "offset") > F.col("_del"))))
-    latest = after.groupBy(*key, "field").agg(F.max_by("value", pos).alias("value"))
-    return latest.groupBy(*key).agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("field", "value")))).alias("cells"))
+    deleted = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")))
+    kept = F.transform(F.map_entries(F.map_filter("cells", lambda k, v: F.coalesce(v, F.lit("")) != "")),
+                       lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value")))
+    return routed.select("sink_table", "row_key", "ts_ms", "offset",
+                         F.inline(F.when(F.col("op") == "d", deleted).otherwise(kept)))
+
+
+def dimension_rows(cells: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """Rows of every dimension table: the last value of each cell set after the row's last delete.
+
+    A row exists while it has a cell, as in a wide-column store.  With
+    ``rules``, a deleted rule drops its sink table with all that was written
+    before.  A row key with many changes needs no sort: they are aggregated.
+    """
+    if rules is not None:
+        drops = rules.filter((F.col("op") == "d") & F.col("sink_table").isNotNull()).groupBy("sink_table").agg(
+            F.max("ts_ms").alias("_dropped"))
+        cells = cells.join(drops, "sink_table", "left").filter(
+            F.col("_dropped").isNull() | (F.col("ts_ms") >= F.col("_dropped")))
+    at = F.struct("ts_ms", "offset")
+    last = cells.groupBy(*CELL_KEY).agg(F.max(at).alias("at"), F.max_by("value", at).alias("value"))
+    rows = last.groupBy("sink_table", "row_key").agg(
+        F.max(F.when(F.col("field").isNull(), F.col("at"))).alias("_deleted"),
+        F.array_sort(F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "value", "at")))).alias("_set"))
+    alive = F.filter("_set", lambda c: F.col("_deleted").isNull() | (c["at"] > F.col("_deleted")))
+    return rows.select("sink_table", "row_key", F.map_from_entries(
+        F.transform(alive, lambda c: F.struct(c["field"], c["value"]))).alias("cells")).filter(F.size("cells") > 0)
+
+
+def dim_apply_changes(routed: DataFrame) -> DataFrame:
+    """Rows of every dimension table after applying routed changes in ``(ts_ms, offset)`` order."""
+    return dimension_rows(dimension_cells(routed))
 
 
 def dimension_sync(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Every routed dimension table, merged from the change stream."""
-    return dim_apply_changes(route_dimensions(changes, rules))
+    """Every routed dimension table, merged from the change stream and the rule changes."""
+    return dimension_rows(dimension_cells(route_dimensions(changes, rules)), rules)
+
+
+# Tables whose rows are kept with their history, and the field that names a row.
+HISTORY_KEYS = {"user_info": "id", "sku_info": "id", "spu_info": "id", "base_trademark": "id",
+                "base_category1": "id", "base_category2": "id", "base_category3": "id",
+                "base_province": "id", "base_dic": "dic_code"}
+
+
+def dimension_history(changes: DataFrame, keys: dict[str, str] = HISTORY_KEYS) -> DataFrame:
+    """Every version of each dimension row with the time it was valid.
+
+    Of changes at the same ``ts_ms`` the last by offset counts.  A change that
+    alters no non-null field starts no version; a delete ends the last one.
+    The window of a row holds its own changes only, sorted on disk if need be.
+    """
+    names = F.create_map(*[F.lit(x) for pair in keys.items() for x in pair])
+    rows = changes_with_image(changes).filter(F.col("table_name").isin(*keys)).select(
+        "table_name", F.col("image")[names[F.col("table_name")]].alias("row_key"), "ts_ms", "offset",
+        F.when(F.col("op") != "d", F.array_sort(F.map_entries(F.map_filter("image", lambda k, v: v.isNotNull()))))
+        .alias("fields")).filter(F.col("row_key").isNotNull() & F.col("ts_ms").isNotNull())
+    row = ["table_name", "row_key"]
+    states = last_per_key(rows, [*row, "ts_ms"], "offset").drop("offset")
+    in_time = Window.partitionBy(*row).orderBy("ts_ms")
+    # A deleted row has null fields, as has a row before its first change.
+    turns = states.withColumn("_before", F.lag("fields").over(in_time)).filter(~F.col("fields").eqNullSafe(F.col("_before")))
+    spans = turns.withColumn("valid_to", F.lead("ts_ms").over(in_time)).filter(F.col("fields").isNotNull())
+    return spans.select(*row, F.col("ts_ms").alias("valid_from"), "valid_to", F.map_from_entries("fields").alias("fields"))
 
 
 # --- product hierarchy ---------------------------------------------------------

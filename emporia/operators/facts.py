@@ -292,3 +292,38 @@ def cart_add_fact(changes: DataFrame) -> DataFrame:
     return (rows.withColumn("sku_num", added)
             .filter(F.col("sku_num").isNotNull())
             .select("offset", "id", "user_id", "sku_id", "sku_num", "ts_ms"))
+
+
+# Order status codes and the milestone each one marks.
+MILESTONES = {"1002": "paid_ms", "1004": "finished_ms", "1003": "cancelled_ms",
+              "1005": "refund_pending_ms", "1006": "refunded_ms"}
+
+
+def _settled(changes: DataFrame, table: str, status: str, out: str) -> DataFrame:
+    """Successful amounts per order; each payment or refund counts once, as it is now."""
+    rows = cdc_table(changes, table).select(
+        field("id").alias("id"), field("order_id").alias("order_id"), field(status).alias("status"),
+        money(field("total_amount")).alias("amount"), "op", "offset").filter(F.col("id").isNotNull())
+    now = latest_by(rows, "id").filter((F.col("op") != "d") & (F.col("status") == "1602"))
+    return now.groupBy("order_id").agg(F.sum("amount").alias(out))
+
+
+def order_lifecycle(changes: DataFrame) -> DataFrame:
+    """One accumulating row per order: its milestones, and what was due, paid and refunded.
+
+    A milestone is the earliest record with its status.  Orders whose last
+    record is a delete are left out.
+    """
+    headers = _headers(changes, None)
+    now = F.struct("op", "user_id", "province_id", "order_status", "create_time", "total_amount")
+    orders = headers.groupBy("order_id").agg(
+        F.max_by(now, "offset").alias("_now"),
+        *[F.min(F.when((F.col("op") != "d") & (F.col("order_status") == code), F.col("ts_ms"))).alias(name)
+          for code, name in MILESTONES.items()]).filter(F.col("_now.op") != "d")
+    sums = {"paid_amount": _settled(changes, "payment_info", "payment_status", "paid_amount"),
+            "refunded_amount": _settled(changes, "refund_payment", "refund_status", "refunded_amount")}
+    for side in sums.values():
+        orders = orders.join(side, "order_id", "left")
+    return orders.select(
+        "order_id", "_now.user_id", "_now.province_id", "_now.order_status", "_now.create_time", *MILESTONES.values(),
+        "_now.total_amount", *[F.coalesce(F.col(s), F.lit(0)).cast("decimal(20,2)").alias(s) for s in sums])

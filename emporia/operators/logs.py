@@ -35,11 +35,6 @@ def app_log_quarantine(raw: DataFrame) -> DataFrame:
             .filter(F.col("reason").isNotNull()))
 
 
-def usable_logs(raw: DataFrame) -> DataFrame:
-    """Log rows whose value is a JSON object."""
-    return raw.filter(F.json_object_keys("value").isNotNull())
-
-
 def _parsed_usable(raw: DataFrame, keep: list[str], schema, name: str) -> DataFrame:
     """Rows whose value is a JSON object, parsed once into ``name`` (see ``parsing``)."""
     parsed = with_parsed(raw, keep, _is_obj=F.json_object_keys("value").isNotNull(),
@@ -52,9 +47,18 @@ def log_sections(raw: DataFrame) -> DataFrame:
     return _parsed_usable(raw, ["offset", "kafka_ts", "value"], _RAW_SECTIONS, "s")
 
 
-def _obj(*pairs: tuple[str, Column]) -> Column:
-    """JSON object text from (key, JSON text) pairs, skipping null values."""
-    parts = [F.when(v.isNotNull(), F.concat(F.lit(f'"{k}":'), v)) for k, v in pairs]
+def _other_fields(value: Column) -> Column:
+    """The record's fields beside the known sections, as ``"name":value`` text; null if there are none."""
+    known = F.array(*[F.lit(s) for s in _SECTIONS])
+    others = F.map_filter(F.try_parse_json(value).cast("map<string,variant>"),
+                          lambda k, v: ~F.array_contains(known, k))
+    text = F.regexp_extract(F.to_json(others), r"(?s)^\{(.*)\}$", 1)
+    return F.when(F.size(F.array_except(F.json_object_keys(value), known)) > 0, text)
+
+
+def _obj(*pairs: tuple[str | None, Column]) -> Column:
+    """JSON object text from (key, JSON text) pairs, skipping null values; text without a key holds whole fields."""
+    parts = [F.when(v.isNotNull(), F.concat(F.lit(f'"{k}":'), v)) if k else v for k, v in pairs]
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
@@ -65,6 +69,7 @@ def app_log_split(raw: DataFrame) -> DataFrame:
     whole to *err* and continues without it; a record with ``start`` goes to
     *start*; otherwise a record with ``page`` goes to *page* without its
     displays and actions, which become one *display* / *action* row each.
+    Fields of a record that are none of the known sections stay in it.
     """
     s = log_sections(raw)
     common, page, start, err = (F.col(f"s.{k}") for k in ("common", "page", "start", "err"))
@@ -79,7 +84,7 @@ def app_log_split(raw: DataFrame) -> DataFrame:
     whole = [("common", common), ("page", page), ("start", start), ("err", err),
              ("displays", F.when(displays.isNotNull(), F.concat(F.lit("["), F.array_join(displays, ","), F.lit("]")))),
              ("actions", F.when(actions.isNotNull(), F.concat(F.lit("["), F.array_join(actions, ","), F.lit("]")))),
-             ("ts", ts_text)]
+             ("ts", ts_text), (None, _other_fields(F.col("value")))]
     no_err = [p for p in whole if p[0] != "err"]
     page_only = [p for p in no_err if p[0] not in ("displays", "actions", "start")]
     heads = F.array(
@@ -107,14 +112,15 @@ def app_log_split(raw: DataFrame) -> DataFrame:
     return s.select("offset", F.explode(every).alias("h")).select("offset", "h.stream", "h.item_no", "h.record")
 
 
-def parse_logs(raw: DataFrame) -> DataFrame:
+def parse_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Usable log rows with sections as string maps and a numeric ``ts``.
 
     Output ``offset, kafka_ts, common, page, start, err, displays, actions, ts``;
-    ``ts`` is null when missing or not numeric.
+    ``ts`` is null when missing or not numeric.  Columns of ``raw`` named in
+    ``keep`` come along.
     """
-    return _parsed_usable(raw, ["offset", "kafka_ts"], APP_LOG, "l").select(
-        "offset", "kafka_ts", "l.common", "l.page", "l.start", "l.err", "l.displays", "l.actions",
+    return _parsed_usable(raw, ["offset", "kafka_ts", *keep], APP_LOG, "l").select(
+        "offset", "kafka_ts", *keep, "l.common", "l.page", "l.start", "l.err", "l.displays", "l.actions",
         F.col("l.ts").try_cast("bigint").alias("ts"))
 
 
@@ -151,6 +157,30 @@ def page_filter(pages: DataFrame, kind: str) -> DataFrame:
     raise ValueError(f"unknown page filter {kind!r}")
 
 
+def session_paths(raw: DataFrame) -> DataFrame:
+    """One row per app session (device and session id) with its pages in order.
+
+    Reads page records with a numeric ``ts``; of records with the same stored
+    value the lowest offset counts.  Pages follow ``ts``, then offset, so late
+    records take their place.  A session becomes one row, so its pages are
+    the only thing collected.
+    """
+    c, p = F.col("common"), F.col("page")
+    stored = raw.withColumn("_digest", F.sha2("value", 256))
+    pages = page_records(parse_logs(stored, ("_digest",))).select(
+        c["mid"].alias("mid"), c["sid"].alias("sid"), c["uid"].alias("uid"), c["ch"].alias("ch"), "ts",
+        p["page_id"].alias("page_id"), F.coalesce(p["during_time"].try_cast("bigint"), F.lit(0)).alias("dur"),
+        "_digest", "offset").filter(F.col("ts").isNotNull() & (F.col("mid") != "") & (F.col("sid") != ""))
+    once = pages.groupBy(*[x for x in pages.columns if x != "offset"]).agg(F.min("offset").alias("offset"))
+    at = F.struct("ts", "offset")
+    visits = once.groupBy("mid", "sid").agg(
+        F.min_by("uid", F.when(F.col("uid") != "", at)).alias("uid"), F.min_by("ch", at).alias("ch"),
+        F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"), F.count(F.lit(1)).alias("page_ct"),
+        F.sum("dur").alias("dur_sum"), F.array_sort(F.collect_list(F.struct("ts", "offset", "page_id"))).alias("_pages"))
+    return visits.select("mid", "sid", "uid", "ch", "start_ms", "end_ms", "page_ct", "dur_sum",
+                         F.col("_pages.page_id").alias("pages"))
+
+
 DEVICE_KEYS = ("ar", "ba", "ch", "md", "vc")
 
 
@@ -188,9 +218,3 @@ def explode_actions(logs: DataFrame) -> DataFrame:
     """One ``(offset, common, page, action)`` row per action of a page record."""
     return (page_records(logs)
             .select("offset", "common", "page", F.explode("actions").alias("action")))
-
-
-def sorted_entries(m) -> Column:
-    """A map as its entries sorted by key, so equal maps compare equal."""
-    m = F.col(m) if isinstance(m, str) else m
-    return F.array_sort(F.map_entries(m))

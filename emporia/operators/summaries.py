@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporia.functions.labels import age_band, age_years, category_group, price_level
 from emporia.functions.time import BUSINESS_TZ, local_day_start, size_ms, window_labels
 from emporia.operators import state
 from emporia.operators.logs import page_filter
@@ -169,3 +170,22 @@ def sku_order_window(detail: DataFrame, snowflake: DataFrame, size="10 seconds",
         *[F.sum(src).cast("decimal(20,2)").alias(dst) for src, dst in SKU_AMOUNTS])
     out = agg.join(snowflake, "sku_id", "left")
     return labelled(out, [dst for _, dst in SKU_AMOUNTS], ["sku_id", *SKU_NAMES], tz)
+
+
+def segment_sales(detail: DataFrame, labels: DataFrame, snowflake: DataFrame) -> DataFrame:
+    """Sales by the buyer's age band and gender, product group and price level.
+
+    Ages are those on the day of the order line.  Nulls form groups of their
+    own: buyers without labels, without a birthday, or born after the order.
+    """
+    buyer = labels.select(F.col("uid").alias("user_id"), "gender", "birthday")
+    lines = (detail.select("order_id", "user_id", "sku_id", "date_id", "split_total_amount")
+             .join(buyer, "user_id", "left").join(snowflake.select("sku_id", "category1_name"), "sku_id", "left"))
+    day = F.col("date_id").cast("date")
+    age = F.when(F.col("birthday") <= day, age_years("birthday", day))
+    return lines.groupBy(
+        age_band(age).alias("age_band"), "gender", category_group("category1_name").alias("category_group"),
+        price_level("split_total_amount", "vectors").alias("price_level")).agg(
+        F.count(F.lit(1)).alias("line_ct"), F.count_distinct("order_id").alias("order_ct"),
+        F.count_distinct("user_id").alias("buyer_ct"),
+        F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"))

@@ -108,14 +108,36 @@ def find_words(texts: DataFrame, key: list[str], text: str, words: DataFrame) ->
     return hits.select(*key, F.transform("_h", lambda x: x["word"]).alias("hits"))
 
 
+def with_hits(graded: DataFrame, words: DataFrame, key=("order_id", "ts_ms")) -> DataFrame:
+    """Grades P1 the comments not graded P0 that contain lexicon words, listed in ``hits``."""
+    todo = graded.filter(F.col("violation_grade") != "P0")
+    j = graded.join(find_words(todo.select(*key, "msg"), list(key), "msg", words), list(key), "left")
+    return j.withColumn("violation_grade", F.when(F.col("hits").isNotNull(), "P1").otherwise(F.col("violation_grade")))
+
+
 def moderate_contains(graded: DataFrame, words: DataFrame, key=("order_id", "ts_ms")) -> DataFrame:
     """Grade P1 the comments not graded P0 that contain lexicon words anywhere."""
-    key = list(key)
-    todo = graded.filter(F.col("violation_grade") != "P0")
-    hits = find_words(todo.select(*key, "msg"), key, "msg", words)
-    j = graded.join(hits, key, "left")
-    found = (F.col("violation_grade") != "P0") & F.col("hits").isNotNull() & (F.size("hits") > 0)
-    return j.select(
-        *key, "user_id", "msg", "is_violation",
-        F.when(found, "P1").otherwise(F.col("violation_grade")).alias("violation_grade"),
-        F.when(found, F.array_join("hits", ", ")).otherwise(F.col("violation_msg")).alias("violation_msg"))
+    return with_hits(graded, words, key).select(
+        *key, "user_id", "msg", "is_violation", "violation_grade",
+        F.coalesce(F.array_join("hits", ", "), F.col("violation_msg")).alias("violation_msg"))
+
+
+def violating_users(comments: DataFrame) -> DataFrame:
+    """Users with graded comments: how many, which words, and when.
+
+    Input: comments with ``hits`` (:func:`with_hits`).  ``words`` holds each
+    listed word once, by code point; its length is bounded by the lexicon.
+    """
+    grade = F.col("violation_grade")
+    found = F.when(grade == "P0", F.array("violation_msg")).otherwise(F.col("hits"))
+    # One row per word; the first one stands for its comment.
+    rows = comments.filter(F.col("user_id").isNotNull()).select(
+        "user_id", grade.alias("grade"), "ts_ms", F.posexplode_outer(found).alias("pos", "word"))
+    one = F.coalesce(F.col("pos"), F.lit(0)) == 0
+    users = rows.groupBy("user_id").agg(
+        F.count_if(one & (F.col("grade") == "P0")).alias("p0_ct"),
+        F.count_if(one & (F.col("grade") == "P1")).alias("p1_ct"), F.count_if(one).alias("comment_ct"),
+        F.array_sort(F.collect_set("word")).alias("words"),
+        F.min(F.when(F.col("word").isNotNull(), F.col("ts_ms"))).alias("first_ms"),
+        F.max(F.when(F.col("word").isNotNull(), F.col("ts_ms"))).alias("last_ms"))
+    return users.filter(F.col("p0_ct") + F.col("p1_ct") > 0)

@@ -41,6 +41,12 @@ def moderate_contains(spark: SparkSession, root: str) -> DataFrame:
     return text.moderate_contains(graded, tables(spark, root).word_list)
 
 
+def violating_users(spark: SparkSession, root: str) -> DataFrame:
+    """The list of users to ban: those whose comments broke the word rules."""
+    graded = moderate_last_segment(spark, root)
+    return text.violating_users(text.with_hits(graded, tables(spark, root).word_list))
+
+
 def approx_comment_dedup(spark: SparkSession, root: str) -> DataFrame:
     pairs = comment_order_join(spark, root)
     kept = state.bloom_dedup(pairs, ["order_id", "ts_ms"], ["comment_offset", "order_offset"])

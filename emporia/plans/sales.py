@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import cdc, dimensions, facts, state, summaries
+from emporia.operators import cdc, dimensions, facts, profiling, state, summaries
 from emporia.plans.common import changes, tables
 
 # Snapshot time of the dimension initial load: 2026-03-01 00:00 in UTC+8.
@@ -36,6 +36,14 @@ def sku_order_window(spark: SparkSession, root: str, size: str = "10 seconds") -
     return summaries.sku_order_window(detail, _snowflake(spark, root), size)
 
 
+def segment_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by customer segment: age band, gender, product group and price level."""
+    ch = changes(spark, root)
+    # Only birthday and gender are read from the labels, so their reference date has no effect.
+    labels = profiling.user_base_labels(ch, "1970-01-01")
+    return summaries.segment_sales(facts.order_detail_fact(ch), labels, _snowflake(spark, root))
+
+
 def sku_latest_version(spark: SparkSession, root: str) -> DataFrame:
     versions = facts.order_line_versions(changes(spark, root))
     latest = state.latest_version(versions.select("id", "order_id", "sku_id", "split_total_amount",
@@ -64,6 +72,11 @@ def dimension_sync(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.dimension_sync(changes(spark, root, staged=False), tables(spark, root).route_rules)
 
 
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """All versions of the dimension rows, for joins as of a past time."""
+    return dimensions.dimension_history(changes(spark, root, staged=False))
+
+
 def snapshot_dimension_changes(spark: SparkSession, root: str,
                                snapshot_ms: int = DEFAULT_SNAPSHOT_MS) -> DataFrame:
     """The dimension tables as ``op='r'`` change records (initial load)."""

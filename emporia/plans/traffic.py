@@ -53,3 +53,8 @@ def search_keyword_window(spark: SparkSession, root: str, size: str = "5 seconds
 
 def device_search_events(spark: SparkSession, root: str) -> DataFrame:
     return logs.device_search_events(parsed_logs(spark, root))
+
+
+def session_paths(spark: SparkSession, root: str) -> DataFrame:
+    """App sessions with their pages in order, for path and conversion analysis."""
+    return logs.session_paths(raw_logs(spark, root))

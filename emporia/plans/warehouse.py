@@ -60,3 +60,8 @@ def cart_add_fact(spark: SparkSession, root: str) -> DataFrame:
 
 def order_detail_upsert_replay(spark: SparkSession, root: str) -> DataFrame:
     return facts.order_detail_current(changes(spark, root))
+
+
+def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """One row per order with its milestones and amounts."""
+    return facts.order_lifecycle(changes(spark, root))

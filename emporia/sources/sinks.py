@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporia.operators import dimensions
 from emporia.operators.state import last_per_key
 
 
@@ -126,29 +127,10 @@ def write_routed(df: DataFrame, topic_col: str, path: str | None = None, kafka:
 
 
 def write_dimensions(routed: DataFrame, path: str, version: int | None = None) -> int:
-    """Applies routed dimension changes to the stored dimension rows.
+    """Merges routed dimension changes into the stored cells, each kept with its time.
 
-    The stored rows count as the oldest state; the new changes are applied
-    on top by the same rules as :func:`emporia.operators.dimensions.dim_apply_changes`.
+    A late change replaces no newer cell and brings back no row deleted
+    since; ``dimensions.dimension_rows`` turns the stored cells into rows.
     """
-    from emporia.operators.dimensions import dim_apply_changes
-    spark = routed.sparkSession
-    current = read_keyed(spark, path)
-    changes = routed.select("sink_table", "row_key", "ts_ms", "offset", "op", "cells")
-    if current is not None:
-        base = current.select("sink_table", "row_key", F.lit(-1).cast("bigint").alias("ts_ms"),
-                              F.lit(-1).cast("bigint").alias("offset"), F.lit("r").alias("op"), "cells")
-        changes = base.unionByName(changes)
-    applied = dim_apply_changes(changes)
-    current_v = latest_version(spark, path)
-    target = version if version is not None else (0 if current_v is None else current_v + 1)
-    if current_v is not None and target <= current_v:
-        return target
-    write_part(applied, path, target)
-    return target
-
-
-def write_table_catalog(lifecycle: DataFrame, path: str, version: int | None = None) -> int:
-    """Records which dimension sink tables exist (created or dropped) in the store's catalog."""
-    return write_upsert(lifecycle.withColumn("_order", F.lit(0)), path, "sink_table", "_order",
+    return write_upsert(dimensions.dimension_cells(routed), path, dimensions.CELL_KEY, ["ts_ms", "offset"],
                         version=version)

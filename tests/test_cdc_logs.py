@@ -81,3 +81,10 @@ def test_device_events_anonymous_and_os_word(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.uid, r.os, r.search_item, r.device) == ("-1", "iOS", "Ring", {"ch": "web", "os": "iOS"})
+
+
+def test_log_split_keeps_unknown_fields(spark):
+    value = '{"common":{"mid":"a"},"page":{"page_id":"home"},"trace":{"id":"7","n":1.5},"ts":5,"displays":[{"item":"1"}]}'
+    out = {r.stream: json.loads(r.record) for r in logs.app_log_split(_topic(spark, [value])).collect()}
+    assert out["page"] == {"common": {"mid": "a"}, "page": {"page_id": "home"}, "ts": 5, "trace": {"id": "7", "n": 1.5}}
+    assert "trace" not in out["display"]
