@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from emporia.operators import summaries
+from emporia.operators import cdc, dimensions, summaries, text
+from emporia.plans import sales
 from emporia.plans.common import tables
+from emporia.plans.traffic import page_tokens
 from emporia.sources.sinks import read_keyed
 from emporia.sources.staging import staging_path
 from emporia.streaming import jobs
@@ -33,3 +38,63 @@ def traffic_channel_window_stream(spark: SparkSession, root: str) -> DataFrame:
     jobs.start_summary(stream, f"{work}/history", f"{work}/summary", f"{work}/checkpoint", jobs.traffic_pages,
                        summaries.traffic_window, "ts", PRESENT_END).awaitTermination()
     return jobs.read_serving(spark, f"{work}/summary")
+
+
+def dimension_load_and_sync(spark: SparkSession, root: str) -> DataFrame:
+    """All dimension tables: loaded from a snapshot on the change topic, then kept current from it.
+
+    The snapshot carries time zero, so it is older than every change.
+    """
+    work = staging_path(spark, "dimension-stream")
+    snapshot = cdc.to_change_json(sales.snapshot_dimension_changes(spark, root, 0))
+    snapshot.select(F.lit(-1).cast("bigint").alias("offset"), "value", F.timestamp_millis(F.lit(0)).alias("kafka_ts")
+                    ).write.parquet(f"{work}/snapshot")
+    stream = jobs.read_topic_stream(spark, f"{work}/snapshot").unionByName(_topic(spark, root, "db_changes"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # Read anew for every batch, so that changed rules apply while the job runs.
+        jobs.dimension_batch(batch, batch_id, tables(spark, root).route_rules, f"{work}/cells", f"{work}/quarantine")
+
+    jobs.start_batches(stream, merge, f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    return dimensions.dimension_rows(read_keyed(spark, f"{work}/cells"), tables(spark, root).route_rules)
+
+
+def _measures(summary: DataFrame, name: str, group: str, group_col: str | None, measures: list[str], kind: str) -> DataFrame:
+    """A summary with one row per measure."""
+    key = F.col(group_col) if group_col else F.lit("")
+    wide = summary.select(F.lit(name).alias("summary"), "stt", "edt", "cur_date", key.alias(group),
+                          *[F.col(m).cast(kind).alias(m) for m in measures])
+    return wide.unpivot(["summary", "stt", "edt", "cur_date", group], measures, "measure", "value")
+
+
+def log_summaries_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The log split into its outputs, with visit, login and keyword summaries kept current from its pages."""
+    work = staging_path(spark, "log-stream")
+    pattern = text.tokenizer_pattern(text.category_dictionary(tables(spark, root).category_dim))
+    jobs.start_batches(_topic(spark, root, "app_logs"),
+                       lambda b, i: jobs.log_batch(b, i, work, lambda pages: page_tokens(pages, pattern)),
+                       f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    parts = [_measures(jobs.read_serving(spark, f"{work}/{name}"), name, "keyword", group, measures, "bigint")
+             for name, group, measures in (
+                 ("home_detail_uv_window", None, ["home_uv_ct", "good_detail_uv_ct"]),
+                 ("user_login_window", None, ["uu_ct", "back_ct"]),
+                 ("search_keyword_window", "keyword", ["keyword_count"]))]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trade_summaries_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The cart, province and sku summaries kept current from the change topic read as a stream."""
+    work = staging_path(spark, "trade-stream")
+    t = tables(spark, root)
+    snowflake = dimensions.sku_snowflake_ids(t.sku_dim, t.spu_dim, t.brand_dim, t.category_dim)
+    jobs.start_batches(_topic(spark, root, "db_changes"),
+                       lambda b, i: jobs.trade_batch(b, i, work, t.province_dim, snowflake),
+                       f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    kind = "decimal(20,2)"
+    return reduce(DataFrame.unionByName, [
+        _measures(jobs.read_serving(spark, f"{work}/cart_add_uu_window"), "cart_add_uu_window", "group_id", None,
+                  ["cart_add_uu_ct"], kind),
+        _measures(read_keyed(spark, f"{work}/province_order_window"), "province_order_window", "group_id", "province_id",
+                  ["order_count", "order_amount"], kind),
+        _measures(read_keyed(spark, f"{work}/sku_order_window"), "sku_order_window", "group_id", "sku_id",
+                  [name for _, name in summaries.SKU_AMOUNTS], kind)])

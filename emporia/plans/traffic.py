@@ -34,15 +34,19 @@ def user_login_window(spark: SparkSession, root: str, size: str = "10 seconds")
     return summaries.user_login_window(_pages(spark, root), size)
 
 
-def search_tokens(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of search phrases: ``offset, position, keyword, arrival_ms``."""
-    t = tables(spark, root)
-    pattern = text.tokenizer_pattern(text.category_dictionary(t.category_dim))
-    searches = logs.page_filter(_pages(spark, root), "search").select(
+def page_tokens(pages: DataFrame, pattern: str) -> DataFrame:
+    """Tokens of the search phrases among page records: ``offset, position, keyword, arrival_ms``."""
+    searches = logs.page_filter(pages, "search").select(
         "offset", F.unix_millis("kafka_ts").alias("arrival_ms"), "item")
     return text.explode_keywords(searches, "item", pattern)
 
 
+def search_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of all search phrases (:func:`page_tokens`)."""
+    pattern = text.tokenizer_pattern(text.category_dictionary(tables(spark, root).category_dim))
+    return page_tokens(_pages(spark, root), pattern)
+
+
 def search_keyword_tokens(spark: SparkSession, root: str) -> DataFrame:
     return search_tokens(spark, root).select("offset", "position", "keyword")
 

@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporia.functions.time import BUSINESS_TZ, local_date
-from emporia.operators import cdc, facts, logs
+from emporia.operators import cdc, dimensions, facts, logs, state, summaries
 from emporia.schemas import TOPIC
-from emporia.sources.sinks import complete_parts, read_parts, write_part, write_upsert
+from emporia.sources.sinks import complete_parts, read_parts, write_dimensions, write_part, write_upsert
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -83,14 +83,21 @@ def start_order_detail(stream: DataFrame, images: str, out: str, checkpoint: str
 
 def summary_batch(batch: DataFrame, batch_id: int, history: str, out: str,
                   parse: Callable[[DataFrame], DataFrame], summarize: Callable[[DataFrame], DataFrame],
-                  ts: str, tz: str = BUSINESS_TZ) -> None:
-    """Appends a batch to the history and rewrites the summary of the days it touched."""
+                  ts: str, tz: str = BUSINESS_TZ, across_days: bool = False) -> None:
+    """Appends a batch to the history and rewrites the summary of the days it touched.
+
+    With ``across_days`` every day is rewritten: a late record can then change
+    the summary of days after its own, as a login does for later returns.
+    """
     spark = batch.sparkSession
     write_part(parse(batch).withColumn("day", local_date(F.col(ts), tz).cast("string")), history, batch_id, "batch", ["day"])
     stored = read_parts(spark, history, "batch").withColumn("day", F.col("day").cast("string"))
     days = [r.day for r in stored.filter(F.col("batch") == batch_id).select("day").distinct().collect() if r.day]
     if not days:
         return
+    if across_days:
+        write_part(summarize(stored.drop("batch", "day")), out, batch_id)
+        return
     # Windows and first visits never span local midnight, so each day is recomputed on its own.
     summary = summarize(stored.filter(F.col("day").isin(days)).drop("batch", "day"))
     write_part(summary.filter(F.col("cur_date").isin(days)), out, batch_id)
@@ -117,3 +124,66 @@ def start_summary(stream: DataFrame, history: str, out: str, checkpoint: str,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def start_batches(stream: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None = None):
+    """Starts a job that hands every micro-batch and its number to ``work``; returns the running query."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(work)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def dimension_batch(batch: DataFrame, batch_id: int, rules: DataFrame, store: str, quarantine: str) -> None:
+    """One batch of the change topic merged into the stored dimension cells; rejects go to quarantine."""
+    parsed = cdc.parse_changes(batch).persist()
+    write_part(parsed.filter(F.col("reason").isNotNull()).select("offset", "value", "reason"), quarantine, batch_id, "batch")
+    write_dimensions(dimensions.route_dimensions(cdc.valid_changes(parsed), rules), store, batch_id)
+    parsed.unpersist()
+
+
+def log_batch(batch: DataFrame, batch_id: int, out: str, tokens: Callable[[DataFrame], DataFrame]) -> None:
+    """One batch of the log topic: quarantine, the five split outputs, and three summaries.
+
+    ``tokens`` turns search pages into rows of ``offset, keyword, arrival_ms``.
+    The history of a summary keeps only what can change it: of visits and
+    logins, the first of each batch for each device or user and day.
+    """
+    write_part(logs.app_log_quarantine(batch), f"{out}/quarantine", batch_id, "batch")
+    write_part(logs.app_log_split(batch), f"{out}/split", batch_id, "batch", ["stream"])
+    pages = traffic_pages(batch).persist()
+
+    def firsts(kind: str, key: list[str]):
+        return lambda rows: state.daily_first(logs.page_filter(rows, kind).filter(F.col("ts").isNotNull()),
+                                              key, "ts", ["ts", "offset"]).drop("day")
+
+    for name, parse, summarize, ts, across in (
+            ("home_detail_uv_window", firsts("home_detail", ["mid", "page_id"]), summaries.home_detail_uv_window, "ts", False),
+            ("user_login_window", firsts("login", ["uid"]), summaries.user_login_window, "ts", True),
+            ("search_keyword_window", tokens, summaries.keyword_window, "arrival_ms", False)):
+        summary_batch(pages, batch_id, f"{out}/history/{name}", f"{out}/{name}", parse, summarize, ts, across_days=across)
+    pages.unpersist()
+
+
+# The field that names a row of each table behind the order-line fact.
+LINE_KEYS = {"order_detail": "id", "order_info": "id", "order_detail_activity": "order_detail_id",
+             "order_detail_coupon": "order_detail_id"}
+
+
+def trade_batch(batch: DataFrame, batch_id: int, out: str, province: DataFrame, snowflake: DataFrame) -> None:
+    """One batch of the change topic: the cart, province and sku summaries brought up to date.
+
+    Order lines count in their latest version only, so the two order
+    summaries are taken anew from the current rows.
+    """
+    valid = cdc.valid_changes(cdc.parse_changes(batch)).persist()
+    summary_batch(valid, batch_id, f"{out}/history/cart", f"{out}/cart_add_uu_window", facts.cart_add_fact,
+                  summaries.cart_add_uu_window, "ts_ms")
+    names = F.create_map(*[F.lit(x) for pair in LINE_KEYS.items() for x in pair])
+    rows = valid.filter(F.col("table_name").isin(*LINE_KEYS) & F.col("op").isin(*facts.SNAPSHOT)).withColumn(
+        "row_id", F.col("image")[names[F.col("table_name")]]).filter(F.col("row_id").isNotNull())
+    write_upsert(rows.select("table_name", "row_id", "op", "ts_ms", "offset", "image"), f"{out}/rows",
+                 ["table_name", "row_id"], "offset", version=batch_id)
+    current = batch.sparkSession.read.parquet(complete_parts(batch.sparkSession, f"{out}/rows")[batch_id])
+    detail = facts.order_detail_fact(current)
+    write_part(summaries.province_order_window(detail, province), f"{out}/province_order_window", batch_id)
+    write_part(summaries.sku_order_window(detail, snowflake), f"{out}/sku_order_window", batch_id)
+    valid.unpersist()

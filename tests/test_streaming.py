@@ -89,3 +89,54 @@ def test_streamed_jobs_equal_their_batch_forms(spark, data_dir):
                             (streams.traffic_channel_window_stream, traffic.traffic_channel_window)):
         want = batch(spark, root)
         assert sorted(map(str, streamed(spark, root).select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def _same(got, want):
+    assert sorted(map(str, got.select(*want.columns).collect())) == sorted(map(str, want.collect()))
+
+
+def test_late_dimension_changes_merge_as_in_one_batch(spark, data_dir):
+    from emporia.operators import cdc, dimensions
+    from emporia.sources.sinks import read_keyed
+    root = os.path.join(data_dir, "sf0.01")
+    raw, rules = Tables(spark, root).db_changes, Tables(spark, root).route_rules
+    work = tempfile.mkdtemp(prefix="stream-")
+    # The later half arrives first, and one batch is processed twice.
+    middle = raw.agg(F.avg("offset")).first()[0]
+    for number, part in ((0, F.col("offset") > middle), (1, F.col("offset") <= middle), (1, F.col("offset") <= middle)):
+        jobs.dimension_batch(raw.filter(part), number, rules, f"{work}/cells", f"{work}/bad")
+    want = dimensions.dimension_sync(cdc.valid_changes(cdc.parse_changes(raw)), rules)
+    assert want.count() > 0
+    _same(dimensions.dimension_rows(read_keyed(spark, f"{work}/cells"), rules), want)
+
+
+def test_summaries_of_late_batches_equal_the_batch_jobs(spark, data_dir):
+    from emporia.operators import dimensions, text
+    from emporia.plans import sales
+    from emporia.sources.sinks import read_keyed
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    work = tempfile.mkdtemp(prefix="stream-")
+    pattern = text.tokenizer_pattern(text.category_dictionary(t.category_dim))
+    snowflake = dimensions.sku_snowflake_ids(t.sku_dim, t.spu_dim, t.brand_dim, t.category_dim)
+    for number, rest in enumerate((1, 0)):
+        part = F.col("offset") % 2 == rest
+        jobs.log_batch(t.app_logs.filter(part), number, f"{work}/log", lambda pages: traffic.page_tokens(pages, pattern))
+        jobs.trade_batch(t.db_changes.filter(part), number, f"{work}/trade", t.province_dim, snowflake)
+    for name in ("home_detail_uv_window", "user_login_window", "search_keyword_window"):
+        _same(jobs.read_serving(spark, f"{work}/log/{name}"), getattr(traffic, name)(spark, root))
+    _same(jobs.read_serving(spark, f"{work}/trade/cart_add_uu_window"), sales.cart_add_uu_window(spark, root))
+    for name in ("province_order_window", "sku_order_window"):
+        _same(read_keyed(spark, f"{work}/trade/{name}"), getattr(sales, name)(spark, root))
+
+
+def test_running_jobs_return_every_summary_and_dimension(spark, data_dir):
+    from emporia.plans import sales, streams
+    root = os.path.join(data_dir, "sf0.001")
+    logs_out = streams.log_summaries_stream(spark, root)
+    assert logs_out.filter("measure = 'keyword_count'").count() == traffic.search_keyword_window(spark, root).count()
+    trade = streams.trade_summaries_stream(spark, root)
+    assert trade.filter("measure = 'order_count'").count() == sales.province_order_window(spark, root).count()
+    rows = streams.dimension_load_and_sync(spark, root)
+    brands = rows.filter("sink_table = 'dim_base_trademark'").count()
+    assert brands >= Tables(spark, root).brand_dim.count() > 0
