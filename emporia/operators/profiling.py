@@ -516,7 +516,7 @@ def user_age_band_merge(behaviour: DataFrame, order_scores: DataFrame, labels: D
     the interval join; each behaviour row then averages the order totals of
     slots starting within ``bound_ms``.  The band total is device + search
     + mean order total; the best band wins, youngest first on ties.  The
-    user's current labels are attached.
+    user's labels are attached where their record lies within ``bound_ms`` too.
     """
     parts = ("time", "amount", "brand", "category")
     per_line = order_scores.select(
@@ -537,5 +537,7 @@ def user_age_band_merge(behaviour: DataFrame, order_scores: DataFrame, labels: D
     level, top = best_band(totals)
     scored = agg.select("uid", "window_start", F.coalesce(F.col("order_lines"), F.lit(0)).alias("order_lines"),
                         level.alias("age_level"), top.alias("best_total"))
-    lab = labels.select("uid", "uname", "gender", "age", "decade", "zodiac_sign")
-    return scored.join(lab, "uid", "left")
+    names = ("uname", "gender", "age", "decade", "zodiac_sign")
+    near = F.abs(F.col("_label_ts") - F.col("window_start")) <= bound_ms
+    return (scored.join(labels.select("uid", F.col("ts_ms").alias("_label_ts"), *names), "uid", "left")
+            .select(*scored.columns, *[F.when(near, F.col(c)).alias(c) for c in names]))

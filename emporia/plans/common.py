@@ -28,12 +28,12 @@ def changes(spark: SparkSession, root: str, db: str = BUSINESS_DB, staged: bool
 
 
 def raw_changes(spark: SparkSession, root: str) -> DataFrame:
-    """The change topic as stored, spread over the session's cores."""
+    """The change topic as stored (see :func:`parallel_input`)."""
     return parallel_input(Tables(spark, root).db_changes)
 
 
 def raw_logs(spark: SparkSession, root: str) -> DataFrame:
-    """The behaviour-log topic as stored, spread over the session's cores."""
+    """The behaviour-log topic as stored (see :func:`parallel_input`)."""
     return parallel_input(Tables(spark, root).app_logs)
 
 

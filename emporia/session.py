@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from emporia.sources.staging import TOPIC_PARTITIONS
+
 JOB_SETTINGS = {
     # Runtime re-planning: coalesce small shuffle partitions, split skewed
     # join partitions, turn joins into broadcasts once a side is measured small.
@@ -34,6 +36,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", memory)
+               .config(TOPIC_PARTITIONS, str(cores))
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for k, v in JOB_SETTINGS.items():
         builder = builder.config(k, v)

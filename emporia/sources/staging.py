@@ -42,14 +42,14 @@ def stage(df: DataFrame, name: str, partition_by: list[str] | None = None) -> Da
     return back.select(*df.columns)
 
 
-def parallel_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads an input read as fewer partitions than the session's cores.
+TOPIC_PARTITIONS = "spark.emporia.topicPartitions"
 
-    Large inputs arrive in many file splits and pass through unchanged; a
-    small topic stored as one file would otherwise be parsed by one task.
+
+def parallel_input(df: DataFrame) -> DataFrame:
+    """Spreads a topic over as many partitions as ``TOPIC_PARTITIONS`` names, before it is parsed.
+
+    Unset, as on a cluster, a topic is read split by split.  The setting helps
+    where a whole topic lies in one file that can't be split.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    parts = df.sparkSession.conf.get(TOPIC_PARTITIONS, None)
+    return df.repartition(int(parts)) if parts else df

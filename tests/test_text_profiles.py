@@ -172,3 +172,24 @@ def test_a_dictionary_of_fifty_thousand_words(spark):
     phrase = spark.createDataFrame([("W49999w12 xyz",)], "item string")
     tokens = explode_keywords(phrase, "item", tokenizer_pattern(words)).orderBy("position").collect()
     assert [t.keyword for t in tokens] == ["w49999", "w12", "xyz"]
+
+
+def test_merged_age_band_takes_orders_and_labels_of_the_surrounding_day(spark):
+    from emporia.functions.labels import BAND_SUFFIXES
+    from emporia.operators import profiling
+    day = 86_400_000
+
+    def scores(prefixes, keys, rows):
+        names = [f"{p}_{s}" for p in prefixes for s in BAND_SUFFIXES]
+        return spark.createDataFrame([(*k, *[float(i == band) for _ in prefixes for i in range(6)]) for k, band in rows],
+                                     f"{keys}, " + ", ".join(f"{n} double" for n in names))
+
+    behaviour = scores(("device", "search"), "uid string, window_start long",
+                       [(("1", 10 * day), 0), (("2", 10 * day), 1)])
+    orders = scores(("time", "amount", "brand", "category"), "uid string, ts_ms long",
+                    [(("1", 10 * day + 5), 3), (("2", 12 * day), 3)])
+    labels = spark.createDataFrame([("1", "Ann", "F", 30, 1990, "x", 10 * day + 7), ("2", "Bo", "M", 40, 1980, "y", 12 * day)],
+                                   "uid string, uname string, gender string, age int, decade int, zodiac_sign string, ts_ms long")
+    out = {r.uid: r for r in profiling.user_age_band_merge(behaviour, orders, labels).collect()}
+    assert (out["1"].age_level, out["1"].order_lines, out["1"].uname) == ("35-39", 1, "Ann")
+    assert (out["2"].age_level, out["2"].order_lines, out["2"].uname) == ("25-29", 0, None)
