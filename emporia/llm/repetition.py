@@ -40,9 +40,8 @@ class Rules:
     min_repeat: int = 5
     #: The largest share of words within repeated sequences, in per cent.
     max_repeated_percent: int = 20
-    #: The longest single repeat in words, and the share of the text in per cent that it may reach at most.
+    #: The longest single repeat in words, however long the text is.
     max_longest_repeat: int = 50
-    max_longest_percent: int = 10
 
 
 def longest_repeats(words: np.ndarray) -> np.ndarray:
@@ -120,7 +119,7 @@ def quality(df: DataFrame, rules: Rules = Rules(), key: str = "doc_id", text: st
 
     Columns: the key, ``n_words``, ``word_chars``, ``n_symbols``,
     ``n_dup_lines``, ``n_repeat_words``, ``longest_repeat``, ``base_failed``
-    (too short or too repetitive) and ``kept`` (passes those and the limits on
+    (too short or too repetitive) and ``kept`` (passes those and the limit on
     the longest repeat).
     """
     numbers = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "longest_repeat"]
@@ -136,5 +135,4 @@ def quality(df: DataFrame, rules: Rules = Rules(), key: str = "doc_id", text: st
 
     measured = df.select(key, text).mapInArrow(run, f"`{key}` {df.schema[key].dataType.simpleString()}, " + ", ".join(f"{c} long" for c in numbers))
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated_percent * F.col("n_words"))
-    long = (F.col("longest_repeat") > rules.max_longest_repeat) & (100 * F.col("longest_repeat") > rules.max_longest_percent * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~long)
+    return measured.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("longest_repeat") <= rules.max_longest_repeat))

@@ -120,3 +120,10 @@ def test_quality_of_odd_texts(documents):
     found = {r.doc_id: r for r in repetition.quality(documents).collect()}
     assert (found[7].n_words, found[7].n_repeat_words, found[7].longest_repeat, found[7].kept) == (4000, 4000, 3999, False)
     assert found[0].base_failed and found[8].word_chars == 3
+
+
+def test_a_long_repeat_rejects_a_text_that_is_mostly_new(spark):
+    new = [f"w{i}" for i in range(1850)]
+    texts = [(size, " ".join(new + new[:size])) for size in (50, 51, 150)]
+    found = {r.doc_id: (r.base_failed, r.longest_repeat, r.kept) for r in repetition.quality(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {50: (False, 50, True), 51: (False, 51, False), 150: (False, 150, False)}
