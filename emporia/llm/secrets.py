@@ -28,8 +28,8 @@ ASSIGNED = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_ASSIGNED = 12
-#: Names before a value that make it a credential, and the value: at least six signs without space or quotes.
-CONTEXT = re.compile(r"""(?ai:\b(?:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth))["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,200})""")
+#: Names before a value that make it a credential, also as the end of a longer name, and the value: at least six signs without space or quotes.
+CONTEXT = re.compile(r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,200})""")
 
 #: Words that guessers try first, most common first.
 COMMON_WORDS = """
