@@ -9,7 +9,7 @@ above a bound are secrets; placeholders such as ``password123`` are not.
 
 Defined results: a null text is an empty one; spans count code points and
 leave out their end; each occurrence counts, repeated values too; a priced
-span that overlaps a pattern's match is left out, for it is found already.
+value is left out if the patterns' matches leave too little of it to be one.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_ASSIGNED = 12
 #: Names before a value that make it a credential, also as the end of a longer name, and the value: at least six signs without space or quotes.
-CONTEXT = re.compile(r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,200})""")
+CONTEXT = re.compile(r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,})""")
+SHORTEST_GUESSED = 6
 
 #: Words that guessers try first, most common first.
 COMMON_WORDS = """
@@ -51,24 +52,26 @@ _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 
 
-def _spans(value: str) -> Iterator[tuple[int, int, float]]:
-    """Spans of a value that cost less than brute force: start, end, power of ten of the guesses."""
+def _spans(value: str) -> Iterator[list[tuple[int, float]]]:
+    """For each place, the spans from there on that cost less than brute force: end, power of ten of the guesses."""
     lower = value.lower()
     plain = lower.translate(_PLAIN)
-    n = len(value)
+    n, same = len(value), 0  # up to where the present sign repeats
     for start in range(n):
+        spans = []
         for end in range(start + 3, min(start + _LONGEST_WORD, n) + 1):
             for form, extra in ((lower, 0.0), (plain, 0.6)):
                 if rank := _RANK.get(form[start:end]):
-                    yield start, end, log10(rank + 1) + extra + 0.3 * (value[start:end] != lower[start:end])
+                    spans.append((end, log10(rank + 1) + extra + 0.3 * (value[start:end] != lower[start:end])))
                     break
         if found := DATE.match(value, start):
-            yield start, found.end(), DATE_COST
-        end = start + 1
-        while end < n and value[end] == value[start]:
-            end += 1
-        if end - start > 2:
-            yield start, end, BRUTE_SIGN + log10(end - start)
+            spans.append((found.end(), DATE_COST))
+        if same <= start:
+            same = start + 1
+            while same < n and value[same] == value[start]:
+                same += 1
+        if same - start > 2:
+            spans.append((same, BRUTE_SIGN + log10(same - start)))
         for row in KEYBOARD_ROWS:
             at = row.find(lower[start])
             for step in (1, -1):
@@ -76,21 +79,27 @@ def _spans(value: str) -> Iterator[tuple[int, int, float]]:
                 while at >= 0 and end < n and 0 <= (k := at + step * (end - start)) < len(row) and row[k] == lower[end]:
                     end += 1
                 if end - start > 2:
-                    yield start, end, 1.5 + log10(end - start)
+                    spans.append((end, 1.5 + log10(end - start)))
+        yield spans
 
 
-def guess_cost(value: str) -> float:
-    """The power of ten of the guesses that the cheapest cut of a value takes."""
-    n = len(value)
-    by_end: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
-    for start, end, cost in _spans(value):
-        by_end[end].append((start, cost))
-    least = [0.0] + [float("inf")] * n
-    brute = [0.0] + [float("inf")] * n  # the cheapest cut whose last span is brute force and can go on
-    for end in range(1, n + 1):
-        brute[end] = BRUTE_SIGN + min(brute[end - 1], least[end - 1] + NEW_SPAN * (end > 1))
-        least[end] = min([brute[end], *(least[start] + cost + NEW_SPAN * (start > 0) for start, cost in by_end[end])])
-    return least[n]
+def guess_cost(value: str, enough: float = float("inf")) -> float:
+    """The power of ten of the guesses that the cheapest cut of a value takes.
+
+    Once no cut can cost less than ``enough``, the rest of the value is not
+    looked at, and the result is what its beginning costs at least.
+    """
+    least, brute = 0.0, float("inf")  # the cheapest cut up to here, and the cheapest whose last span is brute force and can go on
+    ahead: dict[int, float] = {}  # the cheapest cuts that end further on; few, for all but repeats are short
+    for start, spans in enumerate(_spans(value)):
+        opening = NEW_SPAN * (start > 0)
+        for end, cost in spans:
+            ahead[end] = min(ahead.get(end, float("inf")), least + cost + opening)
+        brute = BRUTE_SIGN + min(brute, least + opening)
+        least = min(brute, ahead.pop(start + 1, float("inf")))
+        if least >= enough and (lowest := min([least, *ahead.values()])) >= enough:
+            return lowest
+    return least
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -105,7 +114,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         base = list(found)
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a < end and start < b for _, a, b in base) and guess_cost(m[1]) >= HARD_TO_GUESS:
+            known = [range(a, b) for _, a, b in base if a < end and start < b]
+            if (not known or len({*range(start, end)}.difference(*known)) >= SHORTEST_GUESSED) and guess_cost(m[1], HARD_TO_GUESS) >= HARD_TO_GUESS:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
