@@ -40,7 +40,7 @@ LONG = 5
 
 SKIPPED = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title|button"
 TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
-LABELS = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+LABELS = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose text goes on in the line around them.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that hold no content of their own.
@@ -54,6 +54,13 @@ nav navbar navigation menu breadcrumb breadcrumbs pagination pager sidebar aside
 cookie cookies consent gdpr notice alert disclaimer popup modal overlay newsletter subscribe signup login search
 share sharing social related recommended comment comments disqus respond reply replies form widget toolbar
 """.split())
+#: Those of them whose containers often hold articles that are not the page's own, such as comments and teasers.
+OWN_ARTICLES = set("""
+ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion
+related recommended comment comments disqus respond reply replies widget
+""".split())
+#: Beginnings of classes that tell what a layout has or lacks (``has-sidebar``), not what the element is.
+LAYOUT = re.compile(r"(?:has|no|with|without)[_-]")
 #: Elements whose labels speak of the layout of the whole page.
 UNLABELLED = ARTICLE | {"html", "body"}
 #: Containers that are followed to their end; others never hide or show text.
@@ -70,17 +77,35 @@ class Block:
     other: bool
 
 
+#: What a container is labelled as: nothing else, something else by a class or id that may only describe the layout, or something else with all it holds.
+OPEN, AROUND, CLOSED = range(3)
+
+
+def label_of(name: str, attributes: str) -> int:
+    """How far an element is labelled as something other than the article."""
+    if name in UNLABELLED:
+        return OPEN
+    if name in OTHER_ELEMENTS:
+        return CLOSED
+    found = OPEN
+    for attribute, a, b, c in LABELS.findall(attributes):
+        words = {w for label in (a or b or c).lower().split() if not LAYOUT.match(label) for w in re.split("[_-]+", label)}
+        if words & OTHER_LABELS:
+            found = max(found, AROUND if attribute.lower() in ("class", "id") and not words & OWN_ARTICLES else CLOSED)
+    return found
+
+
 def blocks_of(page: str | None) -> list[Block]:
     """The blocks of a page in order, white space within each reduced to single spaces."""
     out: list[Block] = []
     held: list[str] = []
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]
+    stack: list[tuple[str, bool, int]] = [("", False, OPEN)]
 
     def end_block() -> None:
         text = " ".join(markup.unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append(Block(text, *stack[-1][1:]))
+            out.append(Block(text, stack[-1][1], stack[-1][2] != OPEN))
 
     def close(name: str) -> None:
         for depth in range(len(stack) - 1, 0, -1):
@@ -98,8 +123,7 @@ def blocks_of(page: str | None) -> list[Block]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        labelled = not tag[2] and name not in UNLABELLED and (name in OTHER_ELEMENTS or any(
-            OTHER_LABELS.intersection(re.split(r"[\s_-]+", (a or b or c).lower())) for a, b, c in LABELS.findall(tag[4])))
+        labelled = OPEN if tag[2] else label_of(name, tag[4])
         if name in INLINE and not labelled and (name != "span" or not tag[2] or not any(s[0] == "span" for s in stack)):
             if name == "br":
                 held.append(" ")
@@ -111,7 +135,9 @@ def blocks_of(page: str | None) -> list[Block]:
             if name in UNCLOSED:
                 close(name)
             _, article, other = stack[-1]
-            stack.append((name, article or name in ARTICLE, other or labelled))
+            if name in ARTICLE and other == AROUND:
+                other = OPEN  # the label was that of a wrapper
+            stack.append((name, article or name in ARTICLE, max(other, labelled)))
     held.append(page[at:])
     end_block()
     return out
