@@ -4,9 +4,13 @@ Markup sorts the blocks of a page into those of the article, those labelled
 as something else (menus, adverts, footers, comments, ...), and unlabelled
 ones outside any article.  For the last kind, repetition decides.  The text
 outside the articles forms one token stream for each page, and the streams
-of a host one suffix array: a substring of ``LONG`` words or more that occurs
-on two distinct pages is boilerplate, and what such substrings cover is
-removed.  Unlabelled blocks with a word of their own stay.
+of a host one suffix array: a substring of ``LONG`` words or more, or a whole
+block of ``WHOLE`` words or more, is boilerplate if a good share of the
+host's pages have it.  Unlabelled blocks that boilerplate covers are removed;
+those with a word of their own stay.
+
+Pages of a host with the same content count once, and a few pages prove
+nothing, so a story found at several addresses keeps its text.
 
 The suffix array is sorted only as deep as it has to be.  Suffixes that share
 their first ``LONG`` words lie side by side in it, so grouping by those words
@@ -16,9 +20,8 @@ neither a host with a third of all pages nor a footer on all of them gathers
 in one task.
 
 Defined results: null or empty html has an empty text; markup that is never
-closed ends with its container; character references follow HTML 5; rows
-that share a key are one page to the repetition rule; a host without a name
-is a host of its own.
+closed ends with its container; character references follow HTML 5; a
+host without a name is a host of its own.
 """
 
 from __future__ import annotations
@@ -34,9 +37,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from emporia.llm.words import small_batches
+from emporia.sources.staging import stage
 
-#: Words of a repeated substring that make it boilerplate.
-LONG = 5
+#: Words from which on a repeated substring, and a repeated whole block, can be boilerplate.
+LONG, WHOLE = 12, 5
+#: The share of a host's pages that must have it, and how many pages at least.
+SHARE, FEWEST_PAGES = 0.05, 3
 
 SKIPPED = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title|button"
 TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
@@ -154,20 +160,61 @@ def surroundings(page: str | None) -> tuple[list[Block], list[str]]:
     return blocks, [w for b in blocks if not b.article or b.other for w in b.text.split()]
 
 
-def _substrings(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
-    """The first ``LONG`` words of every suffix of a page's stream, hashed with the host, and where they begin."""
+def _hash(*parts: str) -> int:
+    return xxh64_intdigest("\n".join(parts)) - (1 << 63)
+
+
+def is_undecided(blocks: list[Block]) -> bool:
+    """Whether a page has unlabelled text outside an article."""
+    return any(not b.article and not b.other for b in blocks)
+
+
+def substrings(host: str, blocks: list[Block], words: list[str]) -> Iterator[tuple[int, int, int]]:
+    """What can be boilerplate in a page's stream: the hash with the host, where it begins, and its words."""
+    for i in range(len(words) - LONG + 1):
+        yield _hash(host, *words[i:i + LONG]), i, LONG
+    at = 0
+    for b in blocks:
+        if not b.article or b.other:
+            size = len(b.text.split())
+            if WHOLE <= size < LONG:  # a longer block consists of substrings
+                yield _hash(host, b.text), at, size
+            at += size
+
+
+def _boilerplate(pages: DataFrame, url: str, page: str) -> DataFrame:
+    """The hashes ``words`` of the substrings that a good share of their host's pages have."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, page):
-            keys, places, hashes = [], [], []
-            for k, u, p in zip(*(batch.column(c).to_pylist() for c in (key, url, page))):
-                _, words = surroundings(p)
+            hosts, hashes, contents = [], [], []
+            for u, p in zip(*(batch.column(c).to_pylist() for c in (url, page))):
+                blocks, words = surroundings(p)
                 host = host_of(u)
-                for i in range(len(words) - LONG + 1):
-                    keys.append(k)
-                    places.append(i)
-                    hashes.append(xxh64_intdigest("\n".join([host, *words[i:i + LONG]])) - (1 << 63))
-            yield pa.RecordBatch.from_arrays([pa.array(keys, batch.schema.field(key).type), pa.array(places, pa.int32()), pa.array(hashes, pa.int64())], [key, "place", "words"])
-    return pages.select(key, url, page).mapInArrow(run, f"`{key}` {pages.schema[key].dataType.simpleString()}, place int, words long")
+                own = {_hash(host), *(h for h, _, _ in substrings(host, blocks, words))}  # the host's own hash counts its pages
+                hashes += own
+                hosts += [_hash(host)] * len(own)
+                contents += [_hash(*(b.text for b in blocks if not b.other))] * len(own)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (hosts, hashes, contents)], ["host", "words", "content"])
+
+    seen = pages.select(url, page).mapInArrow(run, "host long, words long, content long").distinct()
+    repeated = stage(seen.groupBy("host", "words").agg(F.count("*").alias("pages")).filter(F.col("pages") >= FEWEST_PAGES), "page-repeats")
+    hosts = repeated.filter("words = host").select("host", F.col("pages").alias("all_pages"))
+    return repeated.filter("words != host").join(hosts, "host").filter(F.col("pages") >= SHARE * F.col("all_pages")).select("words")
+
+
+def _places(pages: DataFrame, key: str, url: str, page: str) -> DataFrame:
+    """Where the substrings lie in the pages that repetition has to decide on."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, page):
+            rows = []
+            for k, u, p in zip(*(batch.column(c).to_pylist() for c in (key, url, page))):
+                blocks, words = surroundings(p)
+                if is_undecided(blocks):
+                    rows += [(k, *found) for found in substrings(host_of(u), blocks, words)]
+            columns = list(zip(*rows)) or [()] * 4
+            types = [batch.schema.field(key).type, pa.int64(), pa.int32(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [key, "words", "place", "size"])
+    return pages.select(key, url, page).mapInArrow(run, f"`{key}` {pages.schema[key].dataType.simpleString()}, words long, place int, size int")
 
 
 def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -182,9 +229,9 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 covered = batch.column("covered").to_pylist() if undecided else [None] * batch.num_rows
                 for k, u, p, places in zip(*(batch.column(c).to_pylist() for c in (key, url, page)), covered):
                     blocks, words = surroundings(p)
-                    if any(not b.article and not b.other for b in blocks) != undecided:
+                    if is_undecided(blocks) != undecided:
                         continue
-                    repeated = {i + j for i in places or () for j in range(LONG)}
+                    repeated = {i for found in places or () for i in range(found["place"], found["place"] + found["size"])}
                     kept, at = [], 0
                     for b in blocks:
                         if b.article and not b.other:
@@ -199,9 +246,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.schema.field(key).type), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], [key, url, "text"])
         return run
 
-    substrings = _substrings(pages, key, url, page)
-    boilerplate = substrings.groupBy("words").agg(F.min(key).alias("a"), F.max(key).alias("b")).filter("a != b").select("words")
-    covered = substrings.join(boilerplate, "words", "left_semi").groupBy(key).agg(F.collect_set("place").alias("covered"))
+    covered = (_places(pages, key, url, page).join(_boilerplate(pages, url, page), "words", "left_semi")
+               .groupBy(key).agg(F.collect_set(F.struct("place", "size")).alias("covered")))
     decided = pages.select(key, url, page).mapInArrow(extract(False), schema)
     others = pages.select(key, url, page).join(covered, key, "left").mapInArrow(extract(True), schema)
     return decided.unionByName(others)

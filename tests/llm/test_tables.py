@@ -99,6 +99,17 @@ def test_page_texts_drop_what_a_host_repeats(spark):
                      3: "Read more stories on this site today", 4: "", 5: "Story\nREAD MORE STORIES ON THIS SITE TODAY"}
 
 
+def test_page_texts_keep_ordinary_words_and_stories_at_two_addresses(spark):
+    phrases = [" ".join(f"{a}{i}" for a in "abcdef") for i in range(6)]
+    texts = [f"{phrases[i]} {phrases[(i + 1) % 6]}" for i in range(6)]  # each half is also on another page
+    story = "The same story is found at two addresses of this host and keeps its text"
+    footer = "All pages of this host end with the same long line about its owner and terms"
+    pages = [(i, f"http://a.example/{i}", f"<div>{t}</div><div>{footer}</div>") for i, t in enumerate([*texts, story, story])]
+    pages += [(i, f"http://b.example/{i}", f"<div>{story}</div>") for i in (8, 9)]
+    found = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == dict(enumerate([*texts, story, story, story, story]))
+
+
 def test_url_rules_and_distrust_over_links(spark):
     pages = [(1, "http://bad.test/x", ""), (2, "http://Friend.test?q", '<a href="http://bad.test/">'), (3, "https://good.example/ok/1#a", ""),
              (4, "http://other.example", '<a href="http://good.example/">'), (5, None, None), (6, "no scheme", ""), (7, "http://sub.good.example/no", "")]
