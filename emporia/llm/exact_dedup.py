@@ -13,7 +13,8 @@ the old ones.
 
 Defined results: a null text equals an empty one; texts are equal if they
 are identical after every run of white space became one space; the smallest
-key stays.
+key stays, a null key only if there is no other; of rows that share key and
+text, one stays.
 """
 
 from __future__ import annotations
@@ -35,6 +36,11 @@ def normalised(text: str) -> Column:
     return F.coalesce(F.regexp_replace(text, f"[{SPACE}]+", " "), F.lit(""))
 
 
+def _first() -> Column:
+    """The row that stays, to aggregate: the smallest key, nulls last, and of equal keys one row."""
+    return F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "locator"))
+
+
 def keep_state(digests: DataFrame, path: str) -> DataFrame:
     """Runs a stream of ``digest``, ``key`` and ``locator`` to its present end and returns the state of every digest.
 
@@ -43,7 +49,8 @@ def keep_state(digests: DataFrame, path: str) -> DataFrame:
     writes the same states again, which changes nothing.
     """
     spark = digests.sparkSession
-    state = digests.groupBy("digest").agg(F.min(F.struct("key", "locator")).alias("first"), F.count("*").alias("documents"))
+    state = (digests.groupBy("digest").agg(_first().alias("row"), F.count("*").alias("documents"))
+             .select("digest", F.struct("row.key", "row.locator").alias("first"), "documents"))
 
     def changed(batch: DataFrame, number: int) -> None:
         batch.write.mode("append").parquet(f"{path}/states/batch={number}")
@@ -71,24 +78,24 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", dig
     normalised text to binary; the result is the same with a weak one.
     """
     spark = df.sparkSession
-    texts = df.select(F.col(key).cast("long").alias("key"), normalised(text).alias("text"), F.input_file_name().alias("locator"))
+    texts = df.select(F.col(key).cast("long").alias("key"), normalised(text).alias("text"), F.monotonically_increasing_id().cast("string").alias("locator"))
     arrived = staging_path(spark, "digests")
-    texts.select("key", "locator", digest(F.col("text")).alias("digest"), F.unhex(F.sha2("text", 256)).alias("sha")).write.parquet(arrived)
+    texts.select("key", "locator", digest(F.col("text")).alias("digest"), F.unhex(F.sha2("text", 256)).alias("sha"), "text").write.parquet(arrived)
     seen = spark.read.parquet(arrived)
-    states = stage(keep_state(spark.readStream.schema(seen.schema).parquet(arrived), staging_path(spark, "dedup-state")), "digest-states")
-
-    # Hits: every document of a digest that several have, beside the text that was stored first.
-    shared = states.filter("documents > 1")
-    hits = seen.join(shared, "digest").select("key", "digest", F.col("first.key").alias("first"))
-    stored = texts.join(hits.select(F.col("first").alias("key")).distinct(), "key").select(F.col("key").alias("first"), F.col("text").alias("first_text"))
-    compared = texts.select("key", "text").join(hits, "key").join(stored, "first")
-    differing = stage(compared.filter("text != first_text").select("key", "digest", "text"), "digest-collisions")
-    others = (differing.join(differing.groupBy("digest", "text").agg(F.min("key").alias("own"), F.count("*").alias("own_size")), ["digest", "text"])
-              .select("key", "digest", "own", "own_size"))
+    states = stage(keep_state(spark.readStream.schema(seen.drop("sha", "text").schema).parquet(arrived), staging_path(spark, "dedup-state")), "digest-states")
+
+    # Every document of a digest that several have meets the text that was stored first: one row for each digest.
+    shared = states.filter("documents > 1").select("digest", F.col("first.locator").alias("locator"))
+    stored = shared.join(seen.select("locator", F.col("text").alias("first_text")), "locator").drop("locator")
+    differing = stage(seen.drop("sha").join(stored, "digest").filter("text != first_text").drop("first_text"), "digest-collisions")
+    own = differing.groupBy("digest", "text").agg(_first().alias("row"), F.count("*").alias("own_size"))
+    others = (differing.select("digest", "text", "locator").join(own, ["digest", "text"])
+              .select("digest", "locator", F.struct("row.key", "row.locator").alias("own"), "own_size"))
     strangers = others.groupBy("digest").agg(F.count("*").alias("strangers"))
-    return (seen.join(states, "digest").join(others.drop("digest"), "key", "left").join(strangers, "digest", "left")
+    return (seen.drop("text").join(states, "digest").join(others.drop("digest"), "locator", "left").join(strangers, "digest", "left")
+            .withColumn("stays", F.coalesce("own", "first"))
             .select(F.col("key").alias(key),
-                    F.coalesce("own", "first.key").alias("keep_id"),
+                    F.col("stays.key").alias("keep_id"),
                     F.coalesce("own_size", F.col("documents") - F.coalesce("strangers", F.lit(0))).alias("group_size"),
-                    F.lower(F.hex("sha")).alias("text_sha256"))
-            .withColumn("kept", F.col("keep_id") == F.col(key)))
+                    F.lower(F.hex("sha")).alias("text_sha256"),
+                    (F.col("stays.locator") == F.col("locator")).alias("kept")))

@@ -46,6 +46,15 @@ def test_exact_copies(documents, digest):
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in found.collect()} == want
 
 
+@pytest.mark.parametrize("digest", [None, lambda text: F.unhex(F.lit("00"))], ids=["sha256", "all_collide"])
+def test_one_row_stays_of_repeated_and_missing_keys(spark, digest):
+    rows = [(None, "a b"), (7, "a b"), (7, "a b"), (7, "a b"), (9, "a b"), (7, "c"), (None, "d"), (None, "d")]
+    found = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), **({"digest": digest} if digest else {})).collect()
+    assert sorted((str(r.doc_id), str(r.keep_id), r.group_size, r.kept) for r in found) == sorted([
+        ("None", "7", 5, False), ("7", "7", 5, True), ("7", "7", 5, False), ("7", "7", 5, False), ("9", "7", 5, False),
+        ("7", "7", 1, True), ("None", "None", 2, True), ("None", "None", 2, False)])
+
+
 def test_a_later_stream_carries_on(spark):
     arrived, state = staging_path(spark, "test-arrivals"), staging_path(spark, "test-state")
     for start in (10, 5):
