@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from emporia.sources.staging import stage
 
-#: The share of a host's score that its links pass on, and when the scores count as settled.
-PASSED_ON, SETTLED, MOST_TURNS = 0.7, 0.01, 30
+#: The share of a host's score that its links pass on, and the part of the mean score below which a turn adds nothing that counts.
+PASSED_ON, SETTLED = 0.7, 0.01
 #: Times the mean score of all hosts from which distrust blocks.
 THRESHOLD = 1.0
 LINK = r"""(?i)\bhref\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -57,10 +57,12 @@ def host_links(pages: DataFrame, page: str) -> DataFrame:
     return written.unionByName(related).filter("source != target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, hosts: int) -> DataFrame:
     """Personalised PageRank of both kinds at once: ``kind``, ``host`` and ``score``, whose sum for a kind is 1 at most.
 
     ``seeds`` has ``kind`` (``trust`` or ``distrust``), ``host`` and ``seed``, its share of the restarts.
+    Turns end once one adds little to the mean score of all ``hosts``.  Each passes on ``PASSED_ON`` of the last
+    one at most, so their number grows with the logarithm of the hosts.
     """
     forward = links.select(F.lit("trust").alias("kind"), "source", "target", "links")
     backward = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "links")
@@ -70,11 +72,11 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     restart = seeds.select("kind", "host", (F.col("seed") * (1 - PASSED_ON)).alias("score"))
     scores = stage(restart, "host-scores")
     newly = scores  # what the last turn added: the walks of one more step
-    for _ in range(MOST_TURNS):
+    while True:
         moved = newly.join(edges, ["kind", "host"]).groupBy("kind", F.col("target").alias("host")).agg((PASSED_ON * F.sum(F.col("score") * F.col("share"))).alias("score"))
         newly = stage(moved, "host-scores")
         scores = scores.unionByName(newly)
-        if (newly.agg(F.sum("score")).first()[0] or 0) < SETTLED:
+        if (newly.agg(F.sum("score")).first()[0] or 0) * hosts < SETTLED * THRESHOLD:
             break
     return scores.groupBy("kind", "host").agg(F.sum("score").alias("score"))
 
@@ -93,9 +95,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], key: str = "page_
     kinds = hosts.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).filter("seed > 0.5")
     totals = kinds.groupBy("kind").agg(F.sum("seed").alias("total"))
     seeds = kinds.join(totals, "kind").select("kind", "host", (F.col("seed") / F.col("total")).alias("seed"))
-    scores = spread(host_links(parsed, page), seeds).groupBy("host").agg(
-        *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")))
     number = hosts.count()
+    scores = spread(host_links(parsed, page), seeds, number).groupBy("host").agg(
+        *(F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind) for kind in ("trust", "distrust")))
     suspect = (F.col("distrust") * number > THRESHOLD) & (F.col("distrust") > F.col("trust"))
     return (ruled.drop(page).join(scores, "host", "left")
             .select(key, "host", "path", "rule", F.coalesce(by_rule, F.when(suspect, "block").otherwise("allow")).alias("verdict"),

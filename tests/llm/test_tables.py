@@ -129,6 +129,13 @@ def test_url_rules_and_distrust_over_links(spark):
                      4: ("other.example", "", None, "allow"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow"), 7: ("sub.good.example", "/no", "good.example/no", "block")}
 
 
+def test_distrust_reaches_far_hosts_of_a_large_graph(spark):
+    pages = [(0, "http://h0.test/", "")] + [(i, f"http://h{i}.test/", f'<a href="http://h{i - 1}.test/">') for i in range(1, 15)]
+    plain = [(i, f"http://plain{i}.test/", "") for i in range(100, 700)]
+    found = url_filter.judge_urls(spark.createDataFrame(pages + plain, "page_id long, url string, html string"), [("block", "h0.test/")])
+    assert {r.page_id for r in found.filter("verdict = 'block'").collect()} == set(range(15))  # 0.3 * 0.7 ** 14 is above 1 / 615
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     stored = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     model = language.fit(stored.filter(~language.held_out()))
