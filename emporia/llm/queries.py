@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import bpe, exact_dedup, language, mixing, page_text, repetition, secrets, simhash, token_files, url_filter
+from emporia.llm import bpe, decontamination, exact_dedup, language, mixing, page_text, repetition, secrets, simhash, token_files, url_filter
 from emporia.sources.staging import staging_path
 from emporia.sources.tables import Tables
 
@@ -87,3 +87,11 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def text_quality(spark: SparkSession, root: str) -> DataFrame:
     """Length, symbols and repetition of every document, and which ones are kept."""
     return repetition.quality(Tables(spark, root).documents)
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document repeat passages of benchmark items, and of which."""
+    t = Tables(spark, root)
+    found = decontamination.contamination(t.documents, t.benchmark)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
