@@ -20,6 +20,7 @@ from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -50,15 +51,37 @@ class WordEncoder:
         #: The ids of each word as the bytes of 32-bit integers.
         self.known: dict[str, bytes] = {"": b""}
 
+    def _single(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of each word, encoded on its own."""
+        return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+
+    def _letters(self, words: list[str]) -> Iterator[bytes]:
+        """The ids of words of letters.  Many go as one text, which is cut where the next word begins."""
+        for i in range(0, len(words), 1000):
+            part = words[i:i + 1000]
+            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ids, word = array("i", found.ids).tobytes(), np.array(found.word_ids)
+            cuts = [0, *(4 * (np.flatnonzero(word[1:] != word[:-1]) + 1)).tolist(), len(ids)]
+            # A letter whose small form is no letter splits its word; such a part goes word by word.
+            yield from [ids[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(part) + 1 else self._single(part)
+
+    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word and its ids.  Full stops and commas after letters are tokens of their own, so the letters are encoded once."""
+        letters = [x if (x := w.rstrip(".,")).isalpha() else "" for w in words]
+        rest = [w[len(x):] for w, x in zip(words, letters)]
+        ids = {"": b""}
+        for parts, encoded in ((letters, self._letters), (rest, self._single)):
+            distinct = list(set(parts).difference(ids))
+            ids.update(zip(distinct, encoded(distinct)))
+        return zip(words, map(add, map(ids.__getitem__, letters), map(ids.__getitem__, rest)))
+
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and the end id, as the bytes of 32-bit integers."""
         split = [(x or "").replace("\n", " ").split(" ") for x in texts]
         known, end = self.known, array("i", [end_id]).tobytes()
         new = list(set(chain.from_iterable(split)).difference(known))
         room = max(REMEMBERED - len(known), 0)
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            known.update(zip(part, (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+        known.update(self._words(new))
         out = [b"".join(map(known.__getitem__, words)) + end for words in split]
         for word in new[room:]:
             del known[word]

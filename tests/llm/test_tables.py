@@ -55,6 +55,11 @@ def test_one_row_stays_of_repeated_and_missing_keys(spark, digest):
         ("7", "7", 1, True), ("None", "None", 2, True), ("None", "None", 2, False)])
 
 
+def test_exact_copies_with_text_keys(spark):
+    found = exact_dedup.exact_duplicates(spark.createDataFrame([("b", "x"), ("a", " x"), ("c", " x")], "doc_id string, text string")).collect()
+    assert sorted((r.doc_id, r.keep_id, r.group_size, r.kept) for r in found) == [("a", "a", 2, True), ("b", "b", 1, True), ("c", "a", 2, False)]
+
+
 def test_a_later_stream_carries_on(spark):
     arrived, state = staging_path(spark, "test-arrivals"), staging_path(spark, "test-state")
     for start in (10, 5):
@@ -99,6 +104,19 @@ def test_token_files_give_back_positions_and_ids(spark, documents):
         start += row.n_tokens
 
 
+def test_token_places_go_on_over_several_files(spark):
+    texts = [(i, f"word{i} and more " * (i % 7)) for i in range(3000)]
+    path = staging_path(spark, "test-tokens")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so little data would make one file
+    try:
+        token_files.write_tokens(spark.createDataFrame(texts, "doc_id long, text string"), vocabulary("word_bpe_49k.json"), 2, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stored = token_files.read_tokens(spark, path).orderBy("doc_id").collect()
+    sizes = [r.n_tokens for r in stored]
+    assert [r.start for r in stored] == [sum(sizes[:i]) for i in range(3000)] and spark.read.orc(path).select("file").distinct().count() > 1
+
+
 def test_page_texts_drop_what_a_host_repeats(spark):
     repeated = "<div>Read more stories on this site today</div>"
     pages = [(i, f"http://A.example/{i}", f"<nav>x</nav>{repeated}<div>Only page {i} says this here</div>") for i in range(3)]
