@@ -3,9 +3,9 @@
 Every document passes a streaming aggregation keyed by the digest of its
 normalised text.  Its state lives in RocksDB, never expires, and holds for
 each digest the smallest key, where that text is stored, and how many
-documents had it.  Documents that hit a digest seen before are compared
-with the stored text byte by byte; a text that only shares the digest
-forms a group of its own.
+documents had it.  Documents whose digest others have as well are grouped by
+the text itself, which compares all bytes; texts that only share a digest
+form groups of their own.
 
 All steps are DataFrame operations.  The stream takes up new files where its
 checkpoint left off, so more documents can follow without a second look at
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from emporia.llm.words import SPACE
 from emporia.sources.staging import stage, staging_path
 
-STATE = "digest binary, first struct<key:long,locator:string>, documents long"
 #: State on disk.  Without preallocated files a state store takes the space of its keys, not megabytes whatever it holds.
 STORE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
@@ -55,8 +54,9 @@ def keep_state(digests: DataFrame, path: str) -> DataFrame:
     def changed(batch: DataFrame, number: int) -> None:
         batch.write.mode("append").parquet(f"{path}/states/batch={number}")
 
+    schema = f"digest binary, first struct<key:{digests.schema['key'].dataType.simpleString()},locator:string>, documents long"
     # An empty first output, so that a stream without documents has a state as well.
-    spark.range(0).selectExpr("binary('') digest", "struct(id key, '' locator) first", "id documents").limit(0).write.mode("append").parquet(f"{path}/states/batch=-1")
+    spark.createDataFrame([], schema).write.mode("append").parquet(f"{path}/states/batch=-1")
     before = {name: spark.conf.get(name, None) for name in STORE}
     for name, value in STORE.items():
         spark.conf.set(name, value)
@@ -66,7 +66,7 @@ def keep_state(digests: DataFrame, path: str) -> DataFrame:
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    states = spark.read.schema(f"{STATE}, batch long").parquet(f"{path}/states")
+    states = spark.read.schema(f"{schema}, batch long").parquet(f"{path}/states")
     return (states.groupBy("digest").agg(F.max_by(F.struct("first", "documents"), "batch").alias("last"))
             .select("digest", "last.first", "last.documents"))
 
@@ -78,24 +78,24 @@ def exact_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", dig
     normalised text to binary; the result is the same with a weak one.
     """
     spark = df.sparkSession
-    texts = df.select(F.col(key).cast("long").alias("key"), normalised(text).alias("text"), F.monotonically_increasing_id().cast("string").alias("locator"))
+    texts = df.select(F.col(key).alias("key"), normalised(text).alias("text"), F.monotonically_increasing_id().cast("string").alias("locator"))
     arrived = staging_path(spark, "digests")
     texts.select("key", "locator", digest(F.col("text")).alias("digest"), F.unhex(F.sha2("text", 256)).alias("sha"), "text").write.parquet(arrived)
     seen = spark.read.parquet(arrived)
     states = stage(keep_state(spark.readStream.schema(seen.drop("sha", "text").schema).parquet(arrived), staging_path(spark, "dedup-state")), "digest-states")
 
-    # Every document of a digest that several have meets the text that was stored first: one row for each digest.
-    shared = states.filter("documents > 1").select("digest", F.col("first.locator").alias("locator"))
-    stored = shared.join(seen.select("locator", F.col("text").alias("first_text")), "locator").drop("locator")
-    differing = stage(seen.drop("sha").join(stored, "digest").filter("text != first_text").drop("first_text"), "digest-collisions")
-    own = differing.groupBy("digest", "text").agg(_first().alias("row"), F.count("*").alias("own_size"))
-    others = (differing.select("digest", "text", "locator").join(own, ["digest", "text"])
-              .select("digest", "locator", F.struct("row.key", "row.locator").alias("own"), "own_size"))
-    strangers = others.groupBy("digest").agg(F.count("*").alias("strangers"))
-    return (seen.drop("text").join(states, "digest").join(others.drop("digest"), "locator", "left").join(strangers, "digest", "left")
+    # Texts of digests that several documents have; a digest with more than one of them is shared by chance.
+    shared = states.filter("documents > 1").select("digest")
+    texts_of = seen.select("digest", "text").join(shared, "digest", "left_semi").distinct()
+    clashes = stage(texts_of.groupBy("digest").count().filter("count > 1").select("digest"), "digest-clashes")
+    clashing = seen.select("digest", "text", "key", "locator").join(clashes, "digest", "left_semi")
+    own = clashing.groupBy("digest", "text").agg(_first().alias("row"), F.count("*").alias("own_size"))
+    others = (clashing.select("digest", "text", "locator").join(own, ["digest", "text"])
+              .select("locator", F.struct("row.key", "row.locator").alias("own"), "own_size"))
+    return (seen.drop("text").join(states, "digest").join(others, "locator", "left")
             .withColumn("stays", F.coalesce("own", "first"))
             .select(F.col("key").alias(key),
                     F.col("stays.key").alias("keep_id"),
-                    F.coalesce("own_size", F.col("documents") - F.coalesce("strangers", F.lit(0))).alias("group_size"),
+                    F.coalesce("own_size", "documents").alias("group_size"),
                     F.lower(F.hex("sha")).alias("text_sha256"),
                     (F.col("stays.locator") == F.col("locator")).alias("kept")))
