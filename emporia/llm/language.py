@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 
 from emporia.llm.words import small_batches
 
-#: The sample: documents for each language, and characters of each at most.
-SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 250, 20_000
+#: The sample: documents for each language at most.
+SAMPLE_DOCUMENTS = 250
 #: Training texts, their words, and the fewest and most words of a part in one language.
 SEQUENCES, LENGTH, PARTS = 2000, 64, (4, 60)
 #: Rows of the weight table that n-grams are hashed to, and passes over the training texts.
@@ -186,7 +186,7 @@ def learn(texts: list[str], languages: list[str]) -> LanguageModel:
     by_language: list[list[bytes]] = [[] for _ in names]
     for text, language in sorted(zip(texts, languages)):
         by_language[names.index(language)] += words_of(text)
-    usable = [i for i, words in enumerate(by_language) if words]
+    usable = [i for i, words in enumerate(by_language) if any(map(has_letter, words))]
     table: dict[bytes, int] = {}
     words, labels = np.empty(SEQUENCES * LENGTH, np.int64), np.empty(SEQUENCES * LENGTH, np.int64)
     at = 0
@@ -213,7 +213,7 @@ def learn(texts: list[str], languages: list[str]) -> LanguageModel:
     seen = np.einsum("nti,ntj->ij", truth[:, :-1], truth[:, 1:])
     for _ in range(PASSES):
         grams, lexicon, change = weights
-        scores = np.stack([np.bincount(owners, grams[rows, j], len(distinct)) for j in range(k)], axis=1)
+        scores = np.stack([np.bincount(owners, grams[rows, j], len(distinct)) for j in range(k)], axis=1).astype(float)
         scores[frequent] += lexicon
         by_word = scores[words]
         weight, move = np.exp(by_word - by_word.max(axis=2, keepdims=True)), np.exp(change)
@@ -241,13 +241,16 @@ def learn(texts: list[str], languages: list[str]) -> LanguageModel:
 
 
 def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
-    """Learns from ``SAMPLE_DOCUMENTS`` documents of each language, chosen by the hash of their keys."""
-    known = labelled.filter(F.col(language).isNotNull())
+    """Learns from ``SAMPLE_DOCUMENTS`` documents of each language, chosen by the hash of their keys.
+
+    Rows that share a key count as one document.
+    """
+    known = labelled.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
     order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
-    chosen = (known.select(key, language).withColumn("place", F.row_number().over(order))
-              .filter(F.col("place") <= SAMPLE_DOCUMENTS).select(key))
-    sample = (known.join(F.broadcast(chosen.distinct()), key, "left_semi").filter(F.col(text).isNotNull())
-              .select(F.substring(text, 1, SAMPLE_CHARACTERS), language).collect())
+    chosen = (known.select(key, language).distinct().withColumn("place", F.row_number().over(order))
+              .filter(F.col("place") <= SAMPLE_DOCUMENTS).select(key, language))
+    sample = (known.join(F.broadcast(chosen), [key, language], "left_semi")
+              .groupBy(key, language).agg(F.min(text).alias("sampled")).select("sampled", language).collect())
     return learn([r[0] for r in sample], [r[1] for r in sample])
 
 
@@ -267,5 +270,5 @@ def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
 
 
 def held_out(key: str = "doc_id") -> Column:
-    """Whether a document is kept from learning: a quarter of all, by the checksum of the key's text."""
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2
+    """Whether a document is kept from learning: a quarter of all, by the checksum of the key's text; never without a key."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 4 == 2, F.lit(False))

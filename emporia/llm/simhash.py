@@ -17,7 +17,8 @@ would be bounded.
 
 Defined results: a null text, or one without a word, has fingerprint zero
 and links like any other; fewer words than a shingle make one shingle; rows
-that share a key are separate rows of one component.
+that share a key are separate rows of one component; rows without a key link
+like others, and a component of such rows alone has no ``component_id``.
 """
 
 from __future__ import annotations
@@ -151,10 +152,9 @@ def near_duplicates(df: DataFrame, shingle: int, radius: int, key: str = "doc_id
     """
     prints = stage(fingerprints(df, shingle, key, text), "fingerprints")
     distinct = stage(prints.groupBy("bits").agg(F.min(key).alias("first")), "distinct-fingerprints")
-    found = links(distinct.select("bits"), radius)
-    a, b = (distinct.select(F.col("bits").alias(side), F.col("first").alias(f"{side}_first")) for side in "ab")
-    joined = components(found.join(a, "a").join(b, "b").select(F.col("a_first").alias("a"), F.col("b_first").alias("b")))
-    roots = (distinct.join(joined, distinct["first"] == joined["node"], "left")
-             .select("bits", F.coalesce("root", "first").alias("component_id")))
+    joined = components(links(distinct.select("bits"), radius))
+    rooted = distinct.join(joined, distinct["bits"] == joined["node"], "left").select("bits", "first", F.coalesce("root", "bits").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    roots = rooted.join(smallest, "root").select("bits", "component_id")
     return (prints.join(roots, "bits")
             .select(key, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"))
