@@ -2,7 +2,9 @@
 
 Five stages follow one another, each on all documents that the one before
 kept: languages, exact copies, near copies, the mix of sources, and tokens.
-Every stage but the last returns the columns of ``documents``.
+Every stage but the last returns the columns of ``documents``.  Rows are told
+apart by numbers of their own, so missing or repeated ids lose or multiply
+nothing; an empty table passes all stages.
 """
 
 from __future__ import annotations
@@ -12,33 +14,45 @@ from pyspark.sql import functions as F
 
 from emporia.llm import bpe, exact_dedup, language, mixing, simhash
 from emporia.llm.queries import MIX_TOTAL, MIX_WEIGHTS, RADIUS, SHINGLE, vocabulary
-from emporia.sources.staging import staging_path
+from emporia.sources.staging import stage, staging_path
+
+
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, stored so that it stays the same, and the name of that column."""
+    name = "row"
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return stage(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a recognisable language: those without any letter."""
+    """Drops documents without a recognisable language: those without any letter, null texts included."""
+    rows, number = numbered(docs)
     model = language.fit(docs.filter(~language.held_out()))
-    known = language.identify(docs, model).filter(F.col("lang_pred") != language.UNKNOWN)
-    return docs.join(known.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    known = language.identify(rows, model, number).filter(F.col("lang_pred") != language.UNKNOWN)
+    return rows.join(known.select(number), number, "left_semi").select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group with equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keeps one document of each group with equal texts, whether they have an id or not."""
+    rows, number = numbered(docs)
+    kept = exact_dedup.exact_duplicates(rows, number).filter("kept").select(number)
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each component of similar texts."""
-    kept = simhash.near_duplicates(docs, SHINGLE, RADIUS).filter("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    rows, number = numbered(docs)
+    kept = simhash.near_duplicates(rows, SHINGLE, RADIUS, number).filter(F.col(number) == F.col("component_id")).select(number)
+    return rows.join(kept, number, "left_semi").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document as often as the mix of sources wants it; repeated documents are repeated rows."""
-    copies = mixing.mix(docs, MIX_WEIGHTS, MIX_TOTAL).filter("copies > 0")
-    again = copies.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy"))
-    return docs.join(again, "doc_id").select(docs.columns)
+    rows, number = numbered(docs)
+    copies = mixing.mix(rows, MIX_WEIGHTS, MIX_TOTAL, key=number).filter("copies > 0")
+    again = copies.select(number, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select(number)
+    return rows.join(again, number).select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
