@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporia.operators.parsing import with_parsed
+from emporia.operators.parsing import whole_number, with_parsed
 from emporia.schemas import APP_LOG, STR_MAP
 
 _SECTIONS = ["common", "page", "start", "err", "displays", "actions", "ts"]
@@ -62,6 +62,17 @@ def _obj(*pairs: tuple[str | None, Column]) -> Column:
     return F.concat(F.lit("{"), F.concat_ws(",", *parts), F.lit("}"))
 
 
+def _json_again(field: str, place: Column | None = None) -> Column:
+    """JSON text of one field of the record, or of one element of it."""
+    value = F.variant_get(F.try_parse_json("value"), f"$.{field}", "variant")
+    return F.to_json(value if place is None else value.cast("array<variant>")[place])
+
+
+def _element_texts(section: str) -> Column:
+    """The elements of an array section as JSON text, whatever their type."""
+    return F.transform(F.col(f"s.{section}"), lambda x, i: F.when(x.startswith("{") & x.endswith("}"), x).when(x.isNotNull(), _json_again(section, i)))
+
+
 def app_log_split(raw: DataFrame) -> DataFrame:
     """Error, start, page, display and action streams of the behaviour log.
 
@@ -75,12 +86,12 @@ def app_log_split(raw: DataFrame) -> DataFrame:
     common, page, start, err = (F.col(f"s.{k}") for k in ("common", "page", "start", "err"))
     ts = F.col("s.ts")
     has_err, has_start, has_page = _is_object(err), _is_object(start), _is_object(page)
-    # A numeric ts keeps its text; any other value is re-quoted as a JSON string.
-    quoted = F.regexp_extract(F.to_json(F.array(ts)), r"^\[(.*)\]$", 1)
+    # Sections are read as text, which does not tell "1" from 1; values that may be texts are taken from the record again.
+    quoted = F.col("value").rlike(r'"ts"\s*:\s*"')
     ts_text = F.when(ts.isNull(), F.lit(None).cast("string")).when(
-        ts.try_cast("double").isNotNull(), ts).otherwise(quoted)
-    displays = F.col("s.displays")
-    actions = F.col("s.actions")
+        ts.try_cast("double").isNotNull() & ~quoted, ts).otherwise(_json_again("ts"))
+    displays = _element_texts("displays")
+    actions = _element_texts("actions")
     whole = [("common", common), ("page", page), ("start", start), ("err", err),
              ("displays", F.when(displays.isNotNull(), F.concat(F.lit("["), F.array_join(displays, ","), F.lit("]")))),
              ("actions", F.when(actions.isNotNull(), F.concat(F.lit("["), F.array_join(actions, ","), F.lit("]")))),
@@ -121,7 +132,7 @@ def parse_logs(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     return _parsed_usable(raw, ["offset", "kafka_ts", *keep], APP_LOG, "l").select(
         "offset", "kafka_ts", *keep, "l.common", "l.page", "l.start", "l.err", "l.displays", "l.actions",
-        F.col("l.ts").try_cast("bigint").alias("ts"))
+        whole_number(F.col("l.ts")).alias("ts"))
 
 
 def page_records(logs: DataFrame) -> DataFrame:
@@ -169,7 +180,7 @@ def session_paths(raw: DataFrame) -> DataFrame:
     stored = raw.withColumn("_digest", F.sha2("value", 256))
     pages = page_records(parse_logs(stored, ("_digest",))).select(
         c["mid"].alias("mid"), c["sid"].alias("sid"), c["uid"].alias("uid"), c["ch"].alias("ch"), "ts",
-        p["page_id"].alias("page_id"), F.coalesce(p["during_time"].try_cast("bigint"), F.lit(0)).alias("dur"),
+        p["page_id"].alias("page_id"), F.coalesce(whole_number(p["during_time"]), F.lit(0)).alias("dur"),
         "_digest", "offset").filter(F.col("ts").isNotNull() & (F.col("mid") != "") & (F.col("sid") != ""))
     once = pages.groupBy(*[x for x in pages.columns if x != "offset"]).agg(F.min("offset").alias("offset"))
     at = F.struct("ts", "offset")

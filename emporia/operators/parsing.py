@@ -20,3 +20,8 @@ def with_parsed(df: DataFrame, keep: list[str], **parsed: Column) -> DataFrame:
     """``keep`` columns of ``df`` plus each named expression, each evaluated once per row."""
     one = F.array(F.struct(*[expr.alias(name) for name, expr in parsed.items()]))
     return df.select(*keep, F.inline(one))
+
+
+def whole_number(text: Column) -> Column:
+    """The whole part of a number in any JSON form (``1000``, ``1000.0``, ``1e3``); null for other text."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,9)").try_cast("bigint"))

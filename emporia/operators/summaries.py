@@ -17,6 +17,7 @@ from emporia.functions.labels import age_band, age_years, category_group, price_
 from emporia.functions.time import BUSINESS_TZ, local_day_start, size_ms, window_labels
 from emporia.operators import state
 from emporia.operators.logs import page_filter
+from emporia.operators.parsing import whole_number
 
 
 def with_window(df: DataFrame, ts: str, size, out: str = "window_start") -> DataFrame:
@@ -67,7 +68,7 @@ def traffic_window(pages: DataFrame, size="10 seconds", tz: str = BUSINESS_TZ) -
     views = rows.groupBy("window_start", "window_end", *dims).agg(
         F.count(F.lit(1)).alias("pv_ct"),
         F.count_if(F.col("last_page_id").isNull()).alias("sv_ct"),
-        F.sum(F.coalesce(F.col("during_time").try_cast("bigint"), F.lit(0))).alias("dur_sum"),
+        F.sum(F.coalesce(whole_number(F.col("during_time")), F.lit(0))).alias("dur_sum"),
         F.lit(0).cast("bigint").alias("uv_ct"))
     firsts = state.daily_first(rows.select("mid", "ts", "offset", "window_start", "window_end", *dims),
                                "mid", "ts", ["ts", "offset"], tz)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from emporia.operators import cdc, logs
+from emporia.operators import cdc, logs, summaries
 
 TS = dt.datetime(2026, 3, 1)
 
@@ -88,3 +88,17 @@ def test_log_split_keeps_unknown_fields(spark):
     out = {r.stream: json.loads(r.record) for r in logs.app_log_split(_topic(spark, [value])).collect()}
     assert out["page"] == {"common": {"mid": "a"}, "page": {"page_id": "home"}, "ts": 5, "trace": {"id": "7", "n": 1.5}}
     assert "trace" not in out["display"]
+
+
+def test_log_values_of_any_json_form(spark):
+    page = '"common":{"mid":"m","vc":"1"},"page":{"page_id":"home","during_time":%s}'
+    values = ["{%s,\"ts\":%s}" % (page % dur, ts) for dur, ts in (("12.7", "1000.0"), ('"5"', "1e3"), ("1e1", '"1000"'), ('"x"', "1000"))]
+    values += ['{%s,"ts":"1000","displays":["x","1",1,{"b":2,"a":"}"},true,[3]],"actions":["a\\"b"]}' % (page % 1), '{%s,"ts":"soon"}' % (page % 1)]
+    raw = spark.createDataFrame([(i, v, None) for i, v in enumerate(values)], "offset long, value string, kafka_ts timestamp")
+    assert [r.ts for r in logs.parse_logs(raw).orderBy("offset").collect()] == [1000] * 5 + [None]
+    pages = logs.with_page_fields(logs.page_records(logs.parse_logs(raw)))
+    assert [(r.pv_ct, r.dur_sum) for r in summaries.traffic_window(pages).collect()] == [(5, 12 + 5 + 10 + 0 + 1)]
+    records = {(r.offset, r.stream, r.item_no): json.loads(r.record) for r in logs.app_log_split(raw).collect()}
+    assert [records[4, "display", i + 1]["display"] for i in range(6)] == ["x", "1", 1, {"b": 2, "a": "}"}, True, [3]]
+    assert records[4, "action", 1]["action"] == 'a"b'
+    assert [records[i, "page", 0]["ts"] for i in range(6)] == [1000, 1000, "1000", 1000, "1000", "soon"]
