@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporia.functions.labels import age_band, age_years, category_group, price_level
-from emporia.functions.time import BUSINESS_TZ, local_day_start, size_ms, window_labels
+from emporia.functions.time import BUSINESS_TZ, local_date, local_day_start, size_ms, window_labels
 from emporia.operators import state
 from emporia.operators.logs import page_filter
 from emporia.operators.parsing import whole_number
@@ -190,3 +190,40 @@ def segment_sales(detail: DataFrame, labels: DataFrame, snowflake: DataFrame) ->
         F.count(F.lit(1)).alias("line_ct"), F.count_distinct("order_id").alias("order_ct"),
         F.count_distinct("user_id").alias("buyer_ct"),
         F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
+
+
+NET_SALES_GROUP = ["cur_date", "province_id"]
+NET_SALES = {"order_ct": "bigint", "order_amount": "decimal(20,2)", "cancelled_amount": "decimal(20,2)",
+             "paid_amount": "decimal(24,2)", "refunded_amount": "decimal(24,2)"}
+
+
+def _order_sales(orders: DataFrame, sign: int, tz: str) -> DataFrame:
+    """What each order adds to its province and day, or takes from it."""
+    amount = F.coalesce("total_amount", F.lit(0))
+    values = {"order_ct": F.lit(1), "order_amount": amount, "cancelled_amount": F.when(F.col("cancelled_ms").isNotNull(), amount).otherwise(0),
+              "paid_amount": F.col("paid_amount"), "refunded_amount": F.col("refunded_amount")}
+    return orders.select("order_id", local_date(F.col("create_time"), tz).cast("string").alias("cur_date"), "province_id",
+                         *[(v * sign).cast(NET_SALES[name]).alias(name) for name, v in values.items()])
+
+
+def net_sales_corrections(old: DataFrame, new: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """Old orders with their amounts negated, then the new ones; an order that did not change cancels itself out."""
+    both = _order_sales(old, -1, tz).unionByName(_order_sales(new, 1, tz))
+    return net_sales_sums(both, ["order_id", *NET_SALES_GROUP], [name for name in NET_SALES])
+
+
+def net_sales_sums(rows: DataFrame, group: list[str] = NET_SALES_GROUP, any_of: list[str] = ("order_ct",)) -> DataFrame:
+    """Sums per group; those without anything left in ``any_of`` disappear."""
+    sums = rows.groupBy(*group).agg(*[F.sum(name).cast(kind).alias(name) for name, kind in NET_SALES.items()])
+    left = F.lit(False)
+    for name in any_of:
+        left = left | (F.col(name) != 0)
+    return sums.filter(left)
+
+
+def province_net_sales(groups: DataFrame, province: DataFrame) -> DataFrame:
+    """The kept groups with the names of the provinces and what was earned."""
+    names = province.select(F.col("id").cast("string").alias("province_id"), F.col("name").alias("province_name"))
+    return groups.join(names, "province_id", "left").select(
+        "cur_date", "province_id", "province_name", *NET_SALES,
+        (F.col("paid_amount") - F.col("refunded_amount")).cast("decimal(24,2)").alias("net_amount"))

@@ -98,3 +98,11 @@ def trade_summaries_stream(spark: SparkSession, root: str) -> DataFrame:
                   ["order_count", "order_amount"], kind),
         _measures(read_keyed(spark, f"{work}/sku_order_window"), "sku_order_window", "group_id", "sku_id",
                   [name for _, name in summaries.SKU_AMOUNTS], kind)])
+
+
+def province_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    """What each province earned per day, kept current from the change topic by corrections."""
+    work = staging_path(spark, "net-sales")
+    jobs.start_batches(_topic(spark, root, "db_changes"), lambda b, i: jobs.net_sales_batch(b, i, work),
+                       f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    return summaries.province_net_sales(read_keyed(spark, f"{work}/groups"), tables(spark, root).province_dim)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from emporia.functions.time import BUSINESS_TZ, local_date
 from emporia.operators import cdc, dimensions, facts, logs, state, summaries
 from emporia.schemas import TOPIC
-from emporia.sources.sinks import complete_parts, read_parts, write_dimensions, write_part, write_upsert
+from emporia.sources.sinks import merge_keyed, read_keyed, read_parts, write_dimensions, write_part, write_upsert
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -70,7 +70,7 @@ def order_detail_upsert(batch: DataFrame, batch_id: int, images: str, out: str)
                         "before", "after", "image", (F.col("op") == "d").alias("deleted")).filter(
         F.col("row_id").isNotNull())
     write_upsert(keyed, images, ["table_name", "row_id"], "offset", deleted="deleted", version=batch_id)
-    current = batch.sparkSession.read.parquet(complete_parts(batch.sparkSession, images)[batch_id])
+    current = read_keyed(batch.sparkSession, images, batch_id)
     write_part(facts.order_detail_current(current.drop("row_id", "deleted")), out, batch_id)
 
 
@@ -182,8 +182,47 @@ def trade_batch(batch: DataFrame, batch_id: int, out: str, province: DataFrame,
         "row_id", F.col("image")[names[F.col("table_name")]]).filter(F.col("row_id").isNotNull())
     write_upsert(rows.select("table_name", "row_id", "op", "ts_ms", "offset", "image"), f"{out}/rows",
                  ["table_name", "row_id"], "offset", version=batch_id)
-    current = batch.sparkSession.read.parquet(complete_parts(batch.sparkSession, f"{out}/rows")[batch_id])
+    current = read_keyed(batch.sparkSession, f"{out}/rows", batch_id)
     detail = facts.order_detail_fact(current)
     write_part(summaries.province_order_window(detail, province), f"{out}/province_order_window", batch_id)
     write_part(summaries.sku_order_window(detail, snowflake), f"{out}/sku_order_window", batch_id)
     valid.unpersist()
+
+
+# The fields that hold the order's id in each table behind an order's lifecycle.
+ORDER_KEYS = {"order_info": "id", "payment_info": "order_id", "refund_payment": "order_id"}
+
+
+def net_sales_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+    """One batch of the change topic: daily net sales per province, changed by differences.
+
+    The records of each order are kept, so the orders of a batch are taken anew
+    from all they ever had.  Where an order changed, its old amounts go out
+    negated and the new ones follow; only the groups of these corrections are
+    written again.
+    """
+    spark = batch.sparkSession
+    names = F.create_map(*[F.lit(x) for pair in ORDER_KEYS.items() for x in pair])
+    valid = cdc.valid_changes(cdc.parse_changes(batch)).filter(F.col("table_name").isin(*ORDER_KEYS))
+    key = names[F.col("table_name")]
+    # A payment that moves to another order concerns both.
+    orders = F.array_distinct(F.filter(F.array(F.col("image")[key], F.col("before")[key]), lambda x: x.isNotNull()))
+    rows = valid.select("*", F.explode(orders).alias("order_id")).persist()
+    merge_keyed(rows, f"{out}/records", ["order_id"], lambda known: known.dropDuplicates(["order_id", "offset"]), batch_id)
+    touched = rows.select("order_id").distinct()
+    records = read_keyed(spark, f"{out}/records", batch_id, touched, ["order_id"]).join(touched, "order_id", "left_semi")
+    now = facts.order_lifecycle(records.drop("order_id").dropDuplicates(["offset"])).join(touched, "order_id", "left_semi").persist()
+    before = read_keyed(spark, f"{out}/orders", batch_id - 1, touched, ["order_id"])
+    old = before.join(touched, "order_id", "left_semi") if before is not None else now.limit(0)
+    write_part(summaries.net_sales_corrections(old, now), f"{out}/corrections", batch_id, "batch")
+    corrections = read_parts(spark, f"{out}/corrections", "batch").filter(F.col("batch") == batch_id).drop("batch")
+
+    def latest(stored: DataFrame) -> DataFrame:
+        return state.last_per_key(stored, "order_id", "written").select(stored.columns).filter("NOT gone")
+
+    gone = touched.join(now, "order_id", "left_anti").join(now.limit(0), "order_id", "left").select(now.columns)
+    merge_keyed(now.withColumn("gone", F.lit(False)).unionByName(gone.withColumn("gone", F.lit(True))).withColumn("written", F.lit(batch_id)),
+                f"{out}/orders", ["order_id"], latest, batch_id)
+    merge_keyed(corrections.drop("order_id"), f"{out}/groups", summaries.NET_SALES_GROUP, summaries.net_sales_sums, batch_id)
+    rows.unpersist()
+    now.unpersist()
