@@ -56,22 +56,29 @@ def tumble(df: DataFrame, ts: str, size, keys=(), aggs=(), tz: str = BUSINESS_TZ
     return labelled(out, measures, keys, tz)
 
 
+TRAFFIC_GROUP = ["vc", "ch", "ar", "is_new"]
+
+
 def traffic_window(pages: DataFrame, size="10 seconds", tz: str = BUSINESS_TZ) -> DataFrame:
     """Page views, sessions, daily unique devices and view time per channel group.
 
     Input: page records with lifted fields (``logs.with_page_fields``) and a
     numeric ``ts``.  Groups are ``(vc, ch, ar, is_new)``; nulls group too.
     """
-    dims = ["vc", "ch", "ar", "is_new"]
-    rows = pages.filter(F.col("ts").isNotNull())
-    rows = with_window(rows, "ts", size)
+    rows = with_window(pages.filter(F.col("ts").isNotNull()), "ts", size)
+    firsts = state.daily_first(rows.select("mid", "ts", "offset", "window_start", "window_end", *TRAFFIC_GROUP),
+                               "mid", "ts", ["ts", "offset"], tz)
+    return traffic_counts(rows, firsts, tz)
+
+
+def traffic_counts(rows: DataFrame, firsts: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """The traffic summary of page records with their windows, given each device's first record of the day."""
+    dims = TRAFFIC_GROUP
     views = rows.groupBy("window_start", "window_end", *dims).agg(
         F.count(F.lit(1)).alias("pv_ct"),
         F.count_if(F.col("last_page_id").isNull()).alias("sv_ct"),
         F.sum(F.coalesce(whole_number(F.col("during_time")), F.lit(0))).alias("dur_sum"),
         F.lit(0).cast("bigint").alias("uv_ct"))
-    firsts = state.daily_first(rows.select("mid", "ts", "offset", "window_start", "window_end", *dims),
-                               "mid", "ts", ["ts", "offset"], tz)
     uniques = firsts.groupBy("window_start", "window_end", *dims).agg(
         F.lit(0).cast("bigint").alias("pv_ct"), F.lit(0).cast("bigint").alias("sv_ct"),
         F.lit(0).cast("bigint").alias("dur_sum"), F.count(F.lit(1)).alias("uv_ct"))

@@ -13,7 +13,7 @@ from emporia.plans.common import tables
 from emporia.plans.traffic import page_tokens
 from emporia.sources.sinks import read_keyed
 from emporia.sources.staging import staging_path
-from emporia.streaming import jobs
+from emporia.streaming import jobs, moderation, windows
 
 PRESENT_END = {"availableNow": True}
 
@@ -106,3 +106,20 @@ def province_net_sales(spark: SparkSession, root: str) -> DataFrame:
     jobs.start_batches(_topic(spark, root, "db_changes"), lambda b, i: jobs.net_sales_batch(b, i, work),
                        f"{work}/checkpoint", PRESENT_END).awaitTermination()
     return summaries.province_net_sales(read_keyed(spark, f"{work}/groups"), tables(spark, root).province_dim)
+
+
+def comment_moderation(spark: SparkSession, root: str) -> DataFrame:
+    """Comments graded by the word list as they and their orders arrive."""
+    work, t = staging_path(spark, "moderation"), tables(spark, root)
+    changes = cdc.valid_changes(cdc.parse_changes(_topic(spark, root, "db_changes")))
+    for query in moderation.start_moderation(changes, t.code_dict, t.word_list, work, PRESENT_END):
+        query.awaitTermination()
+    return moderation.moderated(read_keyed(spark, f"{work}/graded"))
+
+
+def traffic_closed_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every traffic window as published when it was over, with the number of records that came too late."""
+    work = staging_path(spark, "closed-windows")
+    jobs.start_batches(_topic(spark, root, "app_logs"), lambda b, i: windows.close_windows(jobs.traffic_pages(b), i, work),
+                       f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    return windows.window_report(spark, work)
