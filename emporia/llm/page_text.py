@@ -45,7 +45,10 @@ LONG, WHOLE = 12, 5
 SHARE, FEWEST_PAGES = 0.05, 3
 
 SKIPPED = "script|style|noscript|template|svg|math|iframe|object|select|textarea|title|button"
-TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.I | re.S)
+#: The rest of a tag: a quote opens a value only after an equals sign.
+ATTRIBUTES = r"""(?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
+#: Comments, elements that are skipped with all they hold (drawings may be closed at once), and tags.
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}>(?<=/>)|<({SKIPPED})(?=[\s/>]){ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9-]*)({ATTRIBUTES})>|<[!?][^>]*>""", re.I | re.S)
 LABELS = re.compile(r"""\b(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose text goes on in the line around them.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -69,6 +72,8 @@ related recommended comment comments disqus respond reply replies widget
 LAYOUT = re.compile(r"(?:has|no|with|without)[_-]")
 #: Elements whose labels speak of the layout of the whole page.
 UNLABELLED = ARTICLE | {"html", "body"}
+#: Elements of running text.
+TEXT = set("p h1 h2 h3 h4 h5 h6".split())
 #: Containers that are followed to their end; others never hide or show text.
 CONTAINERS = ARTICLE | OTHER_ELEMENTS | set("div section ul ol dl table td tr li p span body details fieldset figure blockquote h1 h2 h3 h4 h5 h6".split())
 UNCLOSED = {"p", "li", "td", "tr"}  # often left open: a sibling or the parent's end closes them
@@ -87,15 +92,20 @@ class Block:
 OPEN, AROUND, CLOSED = range(3)
 
 
-def label_of(name: str, attributes: str) -> int:
-    """How far an element is labelled as something other than the article."""
-    if name in UNLABELLED:
+def label_of(name: str, attributes: str, article: bool) -> int:
+    """How far an element is labelled as something other than the article.
+
+    Inside an article, labels of headings and paragraphs speak of their subject,
+    and so do those of sections unless every word names something else.
+    """
+    if name in UNLABELLED or article and name in TEXT:
         return OPEN
     if name in OTHER_ELEMENTS:
         return CLOSED
     found = OPEN
     for attribute, a, b, c in LABELS.findall(attributes):
-        words = {w for label in (a or b or c).lower().split() if not LAYOUT.match(label) for w in re.split("[_-]+", label)}
+        labels = [set(re.split("[_-]+", label)) for label in (a or b or c).lower().split() if not LAYOUT.match(label)]
+        words = {w for label in labels if not (article and name == "section") or label <= OTHER_LABELS for w in label}
         if words & OTHER_LABELS:
             found = max(found, AROUND if attribute.lower() in ("class", "id") and not words & OWN_ARTICLES else CLOSED)
     return found
@@ -129,7 +139,7 @@ def blocks_of(page: str | None) -> list[Block]:
         name = (tag[3] or "").lower()
         if not name:
             continue
-        labelled = OPEN if tag[2] else label_of(name, tag[4])
+        labelled = OPEN if tag[2] else label_of(name, tag[4], stack[-1][1])
         if name in INLINE and not labelled and (name != "span" or not tag[2] or not any(s[0] == "span" for s in stack)):
             if name == "br":
                 held.append(" ")
@@ -246,8 +256,10 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], batch.schema.field(key).type), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())], [key, url, "text"])
         return run
 
-    covered = (_places(pages, key, url, page).join(_boilerplate(pages, url, page), "words", "left_semi")
-               .groupBy(key).agg(F.collect_set(F.struct("place", "size")).alias("covered")))
+    # Places belong to what a page holds, so rows that share a key don't mix.
+    marked = pages.select(key, url, page, F.md5(F.concat_ws("\n", url, page)).alias("page_digest"))
+    covered = (_places(marked, "page_digest", url, page).join(_boilerplate(pages, url, page), "words", "left_semi")
+               .groupBy("page_digest").agg(F.collect_set(F.struct("place", "size")).alias("covered")))
     decided = pages.select(key, url, page).mapInArrow(extract(False), schema)
-    others = pages.select(key, url, page).join(covered, key, "left").mapInArrow(extract(True), schema)
+    others = marked.join(covered, "page_digest", "left").drop("page_digest").mapInArrow(extract(True), schema)
     return decided.unionByName(others)

@@ -117,6 +117,13 @@ def test_token_places_go_on_over_several_files(spark):
     assert [r.start for r in stored] == [sum(sizes[:i]) for i in range(3000)] and spark.read.orc(path).select("file").distinct().count() > 1
 
 
+def test_page_texts_of_rows_that_share_an_id(spark):
+    footer = "<div>All pages of this host end with the same long line about its owner and terms</div>"
+    pages = [(1, f"http://a.example/{i}", f"<div>{'Only here ' * i}page {i}</div>{footer}") for i in range(4)]
+    found = [r.text for r in page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()]
+    assert sorted(found) == sorted(f"{'Only here ' * i}page {i}" for i in range(4))
+
+
 def test_page_texts_drop_what_a_host_repeats(spark):
     repeated = "<div>Read more stories on this site today</div>"
     pages = [(i, f"http://A.example/{i}", f"<nav>x</nav>{repeated}<div>Only page {i} says this here</div>") for i in range(3)]
