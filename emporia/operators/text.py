@@ -2,10 +2,9 @@
 
 Both compare texts with a word table.  Phrases are tokenized by one JVM
 regular expression built from the dictionary of category names.
-Comments are matched against the lexicon by a join on each character of the
-text and the first character of each word, followed by an exact substring
-test -- every occurrence is found, overlapping ones included, for lexicons
-of any size and texts of any length.
+Comments are matched against the lexicon by joining their substrings of the
+lexicon's word lengths with the words: every occurrence is found, overlapping
+ones included, for lexicons of any size and texts of any length.
 """
 
 from __future__ import annotations
