@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from emporia.plans import moderation, profiles, sales, traffic, warehouse
+from emporia.plans import moderation, profiles, sales, streams, traffic, warehouse
 from emporia.plans.oracles import all_sql
 from tests.compare import compare, duck
 
 JOBS = {}
-for module in (warehouse, traffic, sales, profiles, moderation):
+for module in (warehouse, traffic, sales, profiles, moderation, streams):
     for name in dir(module):
         if not name.startswith("_"):
             JOBS.setdefault(name, getattr(module, name))
