@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Passwords, tokens and keys in every document."""
-    found = secrets.secrets(Tables(spark, root).documents)
+    found = secrets.secrets(Tables(spark, root).documents, vocabulary=vocabulary("byte_bpe_50k.json"))
 
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")

@@ -6,6 +6,9 @@ context (``pwd: ...``, ``login=...``) is priced by what a guesser would have
 to try: dynamic programming cuts it into common words, dates, repeats,
 keyboard walks and brute-force spans, and takes the cheapest cut.  Values
 above a bound are secrets; placeholders such as ``password123`` are not.
+The words come ranked: first those that guessers try, then, if a vocabulary file
+is given, its words and word parts from frequent to rare, so that prose after
+``login:`` is cheap.  Web addresses are no credentials, but what they hold may be.
 
 Defined results: a null text is an empty one; spans count code points and
 leave out their end; each occurrence counts, repeated values too; a priced
@@ -14,6 +17,7 @@ value is left out if the patterns' matches leave too little of it to be one.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from math import log10
@@ -29,7 +33,7 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SHORTEST_ASSIGNED = 12
 #: Names before a value that make it a credential, also as the end of a longer name, and the value: at least six signs without space or quotes.
-CONTEXT = re.compile(r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth)["']?\x20*[:=]\x20*["']?([^\s"'<>,;]{6,})""")
+CONTEXT = re.compile(r"""(?ai:password|passwd|passphrase|passcode|pwd|secret|token|api_?key|access_?key|private_?key|credentials?|login|auth)["']?\x20*[:=]\x20*["']?(?![a-zA-Z][a-zA-Z0-9+.-]*://[^\s"'<>,;@]*+(?!@))([^\s"'<>,;]{6,})""")
 SHORTEST_GUESSED = 6
 
 #: Words that guessers try first, most common first.
@@ -48,11 +52,26 @@ BRUTE_SIGN, DATE_COST, NEW_SPAN = 1.0, 4.4, 0.3
 #: A value is a secret if it takes at least ten to this power of guesses.
 HARD_TO_GUESS = 9.0
 _RANK = {word: i + 1 for i, word in enumerate(COMMON_WORDS)}
-_LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: Longer words are priced by their parts.
+_LONGEST_WORD = 20
 _PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 
 
-def _spans(value: str) -> Iterator[list[tuple[int, float]]]:
+def word_ranks(vocabulary: str) -> dict[str, int]:
+    """Ranks of the words that guessers try first, and then of those in a byte-level vocabulary file.
+
+    Such a file numbers its entries from frequent to rare.
+    """
+    with open(vocabulary, encoding="utf-8") as file:
+        ids = json.load(file)["model"]["vocab"]
+    ranks = dict(_RANK)
+    for entry in sorted(ids, key=ids.get):
+        if found := re.fullmatch("Ġ?([A-Za-z]{3,20})", entry):
+            ranks.setdefault(found[1].lower(), len(ranks) + 1)
+    return ranks
+
+
+def _spans(value: str, ranks: dict[str, int]) -> Iterator[list[tuple[int, float]]]:
     """For each place, the spans from there on that cost less than brute force: end, power of ten of the guesses."""
     lower = value.lower()
     plain = lower.translate(_PLAIN)
@@ -61,7 +80,7 @@ def _spans(value: str) -> Iterator[list[tuple[int, float]]]:
         spans = []
         for end in range(start + 3, min(start + _LONGEST_WORD, n) + 1):
             for form, extra in ((lower, 0.0), (plain, 0.6)):
-                if rank := _RANK.get(form[start:end]):
+                if rank := ranks.get(form[start:end]):
                     spans.append((end, log10(rank + 1) + extra + 0.3 * (value[start:end] != lower[start:end])))
                     break
         if found := DATE.match(value, start):
@@ -83,7 +102,7 @@ def _spans(value: str) -> Iterator[list[tuple[int, float]]]:
         yield spans
 
 
-def guess_cost(value: str, enough: float = float("inf")) -> float:
+def guess_cost(value: str, enough: float = float("inf"), ranks: dict[str, int] = _RANK) -> float:
     """The power of ten of the guesses that the cheapest cut of a value takes.
 
     Once no cut can cost less than ``enough``, the rest of the value is not
@@ -91,7 +110,7 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
     """
     least, brute = 0.0, float("inf")  # the cheapest cut up to here, and the cheapest whose last span is brute force and can go on
     ahead: dict[int, float] = {}  # the cheapest cuts that end further on; few, for all but repeats are short
-    for start, spans in enumerate(_spans(value)):
+    for start, spans in enumerate(_spans(value, ranks)):
         opening = NEW_SPAN * (start > 0)
         for end, cost in spans:
             ahead[end] = min(ahead.get(end, float("inf")), least + cost + opening)
@@ -102,7 +121,7 @@ def guess_cost(value: str, enough: float = float("inf")) -> float:
     return least
 
 
-def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, ranks: dict[str, int] = _RANK) -> list[tuple[str, int, int]]:
     """Kind, start and end of each secret in a text, by start and then kind."""
     if not text:
         return []
@@ -115,16 +134,21 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
             known = [range(a, b) for _, a, b in base if a < end and start < b]
-            if (not known or len({*range(start, end)}.difference(*known)) >= SHORTEST_GUESSED) and guess_cost(m[1], HARD_TO_GUESS) >= HARD_TO_GUESS:
+            if (not known or len({*range(start, end)}.difference(*known)) >= SHORTEST_GUESSED) and guess_cost(m[1], HARD_TO_GUESS, ranks) >= HARD_TO_GUESS:
                 found.append(("guess", start, end))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secrets(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key of every document and ``secrets``, an array of ``kind``, ``start`` and ``stop`` in code points."""
+def secrets(df: DataFrame, key: str = "doc_id", text: str = "text", vocabulary: str | None = None) -> DataFrame:
+    """The key of every document and ``secrets``, an array of ``kind``, ``start`` and ``stop`` in code points.
+
+    The words of ``vocabulary`` are as many as the file holds, whatever the number of documents.
+    """
+    words = df.sparkSession.sparkContext.broadcast(word_ranks(vocabulary) if vocabulary else _RANK)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())]))
         for batch in small_batches(batches, text):
-            rows = [[dict(zip(("kind", "start", "stop"), s)) for s in find_secrets(x)] for x in batch.column(text).to_pylist()]
+            rows = [[dict(zip(("kind", "start", "stop"), s)) for s in find_secrets(x, words.value)] for x in batch.column(text).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(rows, kind)], [key, "secrets"])
     return df.select(key, text).mapInArrow(run, f"`{key}` {df.schema[key].dataType.simpleString()}, secrets array<struct<kind:string,start:long,stop:long>>")
