@@ -77,28 +77,39 @@ def route_dimensions(changes: DataFrame, rules: DataFrame) -> DataFrame:
     Output ``offset, ts_ms, op, sink_table, row_key, cells``; ``cells`` keeps
     only the rule's columns (exact names).
     """
-    routed = rules_at_change(changes_with_image(changes), rules)
-    return routed.select(
+    return _routed(rules_at_change(changes_with_image(changes), rules))
+
+
+def _routed(ruled: DataFrame, keep: list[str] = ()) -> DataFrame:
+    return ruled.select(
         "offset", "ts_ms", "op", "sink_table",
         F.col("image")[F.col("sink_row_key")].alias("row_key"),
-        F.map_filter("image", lambda k, v: F.array_contains(F.col("columns"), k)).alias("cells"),
+        F.map_filter("image", lambda k, v: F.array_contains(F.col("columns"), k)).alias("cells"), *keep,
     ).filter(F.col("row_key").isNotNull())
 
 
+def under_rules(changes: DataFrame, live: DataFrame) -> DataFrame:
+    """Changes routed by the rule that their ``source_table`` has now, whenever they were made.
+
+    As :func:`route_dimensions`, with the rule's ``source_table`` and ``seq``.
+    """
+    return _routed(changes.join(live, "source_table"), ["source_table", "seq"])
+
+
 CELL_KEY = ["sink_table", "row_key", "field"]
 
 
-def dimension_cells(routed: DataFrame) -> DataFrame:
+def dimension_cells(routed: DataFrame, keep: list[str] = ()) -> DataFrame:
     """Every cell that routed changes set, and every delete as a cell without a field name.
 
     Null and empty values set nothing.  Of the cells with equal ``CELL_KEY``
     only the last by ``ts_ms`` and ``offset`` matters, so they can be merged
-    in any order and any number of times.
+    in any order and any number of times.  Columns named in ``keep`` come along.
     """
     deleted = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("string").alias("value")))
     kept = F.transform(F.map_entries(F.map_filter("cells", lambda k, v: F.coalesce(v, F.lit("")) != "")),
                        lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value")))
-    return routed.select("sink_table", "row_key", "ts_ms", "offset",
+    return routed.select("sink_table", "row_key", "ts_ms", "offset", *keep,
                          F.inline(F.when(F.col("op") == "d", deleted).otherwise(kept)))
 
 

@@ -13,7 +13,7 @@ from emporia.plans.common import tables
 from emporia.plans.traffic import page_tokens
 from emporia.sources.sinks import read_keyed
 from emporia.sources.staging import staging_path
-from emporia.streaming import jobs, moderation, windows
+from emporia.streaming import alerts, backfill, jobs, moderation, windows
 
 PRESENT_END = {"availableNow": True}
 
@@ -123,3 +123,23 @@ def traffic_closed_windows(spark: SparkSession, root: str) -> DataFrame:
     jobs.start_batches(_topic(spark, root, "app_logs"), lambda b, i: windows.close_windows(jobs.traffic_pages(b), i, work),
                        f"{work}/checkpoint", PRESENT_END).awaitTermination()
     return windows.window_report(spark, work)
+
+
+def dimension_backfill(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """All dimension tables, filled from past changes too when a rule comes late; ``database``, if named, lists them as tables."""
+    work = staging_path(spark, "dimension-backfill")
+    path = tables(spark, root).path("route_rules")
+    rules = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path.removesuffix("t") + "[t]")
+    jobs.start_batches(backfill.changes_and_rules(_topic(spark, root, "db_changes"), rules),
+                       lambda b, i: backfill.backfill_batch(b, i, work), f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    if database:
+        backfill.publish_tables(spark, work, database, 0)
+    return backfill.dimension_tables(spark, work)
+
+
+def unpaid_order_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that were still unpaid when their payment time ran out, as the change topic tells it so far."""
+    work = staging_path(spark, "unpaid-orders")
+    jobs.start_batches(_topic(spark, root, "db_changes"), lambda b, i: alerts.alert_batch(b, i, work),
+                       f"{work}/checkpoint", PRESENT_END).awaitTermination()
+    return read_keyed(spark, f"{work}/alerts").select(alerts.ALERT)
