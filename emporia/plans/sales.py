@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.operators import cdc, dimensions, facts, profiling, state, summaries
-from emporia.plans.common import changes, tables
+from emporia.operators import attribution, cdc, dimensions, facts, profiling, state, summaries
+from emporia.plans.common import changes, logs, tables
 
 # Snapshot time of the dimension initial load: 2026-03-01 00:00 in UTC+8.
 DEFAULT_SNAPSHOT_MS = 1_772_294_400_000
@@ -44,6 +44,11 @@ def segment_sales(spark: SparkSession, root: str) -> DataFrame:
     return summaries.segment_sales(facts.order_detail_fact(ch), labels, _snowflake(spark, root))
 
 
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """The channel, session and search phrase that last brought each order's buyer to the app."""
+    return attribution.order_attribution(facts.order_lifecycle(changes(spark, root)), attribution.user_views(logs(spark, root, staged=True)))
+
+
 def sku_latest_version(spark: SparkSession, root: str) -> DataFrame:
     versions = facts.order_line_versions(changes(spark, root))
     latest = state.latest_version(versions.select("id", "order_id", "sku_id", "split_total_amount",
