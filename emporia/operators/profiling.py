@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emporia.functions.labels import (BAND_SUFFIXES, WEIGHT_BANDS, age_band, age_years,
                                       birth_decade, epoch_day_to_date, price_level, zodiac_sign)
 from emporia.functions.money import as_long, money
-from emporia.functions.time import BUSINESS_TZ, format_ms, time_slot
+from emporia.functions.time import BUSINESS_TZ, format_ms, local_date, time_slot
 from emporia.operators import state
 from emporia.operators.cdc import cdc_table, field, latest_by
 from emporia.operators.dimensions import category_hierarchy
@@ -247,6 +247,21 @@ def best_age_band(scores: DataFrame) -> DataFrame:
                          top.cast("decimal(7,3)").alias("best_total"))
 
 
+def age_band_check(best: DataFrame, labels: DataFrame, tz: str = BUSINESS_TZ) -> DataFrame:
+    """How often each inferred age band goes with each true one, to judge the scoring weights.
+
+    A user counts once, with the newest inferred band and the age on that day;
+    ``share`` is the part of all users of the true band.
+    """
+    newest = latest_by(best.select("uid", "window_start", "age_level"), "uid", "window_start")
+    day = local_date(F.col("window_start"), tz)
+    band = age_band(age_years("birthday", day))
+    pairs = newest.join(labels.select("uid", "birthday"), "uid").filter(F.col("birthday") <= day).select(
+        F.when(band == "50+", WEIGHT_BANDS[-1]).otherwise(band).alias("true_band"), F.col("age_level").alias("inferred_band"))
+    counts = pairs.groupBy("true_band", "inferred_band").agg(F.count(F.lit(1)).alias("users"))
+    return counts.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("true_band")))
+
+
 # --- orders ------------------------------------------------------------------------
 
 def order_headers(changes: DataFrame, ops=("r", "c"), tz: str = BUSINESS_TZ) -> DataFrame:

@@ -94,6 +94,11 @@ def best_age_band(spark: SparkSession, root: str) -> DataFrame:
     return profiling.best_age_band(device_search_scores(spark, root))
 
 
+def age_band_check(spark: SparkSession, root: str) -> DataFrame:
+    """Inferred against true age bands; the labels' own reference date has no effect."""
+    return profiling.age_band_check(best_age_band(spark, root), user_base_labels(spark, root))
+
+
 def _product(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return profiling.sku_brand_category(t.sku_dim, t.brand_dim, t.category_dim)
