@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import cdc, dimensions, state
 from emporia.sources.sinks import complete_parts, merge_keyed, read_keyed, read_parts, write_part
+from emporia.streaming.jobs import parsed_batch
 
 RULE = ["source_table", "seq"]
 ROW = ["sink_table", "row_key"]
@@ -34,10 +35,9 @@ def backfill_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """One batch of changes and rule changes: the stored cells brought up to date, rejects to quarantine."""
     spark = batch.sparkSession
     write_part(batch.filter("rule IS NOT NULL").select("rule.*"), f"{out}/rules", batch_id, "batch")
-    parsed = cdc.parse_changes(batch.filter("rule IS NULL")).persist()
+    parsed = parsed_batch(batch.filter("rule IS NULL"))
     write_part(parsed.filter("reason IS NOT NULL").select("offset", "value", "reason"), f"{out}/quarantine", batch_id, "batch")
     write_part(cdc.valid_changes(parsed).select("table_name", "offset", "op", "ts_ms", "image"), f"{out}/changes", batch_id, "batch", ["table_name"])
-    parsed.unpersist()
 
     live = live_rules(spark, out, batch_id).persist()
     # One rule for each source table at most: as many names as there are tables.

@@ -19,6 +19,7 @@ from emporia.functions.time import BUSINESS_TZ, local_date
 from emporia.operators import cdc, dimensions, facts, logs, state, summaries
 from emporia.schemas import TOPIC
 from emporia.sources.sinks import merge_keyed, read_keyed, read_parts, write_dimensions, write_part, write_upsert
+from emporia.sources.staging import stage
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -50,6 +51,18 @@ def with_event_time(df: DataFrame, fields=("ts_ms", "ts"), delay: str = "5 secon
     return df.withColumn(out, F.timestamp_millis(ms)).withWatermark(out, delay)
 
 
+def parsed_batch(batch: DataFrame) -> DataFrame:
+    """A batch of the change topic, parsed once and stored, for jobs that read it several times.
+
+    Parsed rows take many times the space of the compressed topic, so one file of
+    it would fill the memory of a task.  Stored, they are read in pieces of
+    limited size and only by the columns in use.  Only rejects keep their text.
+    """
+    parsed = cdc.parse_changes(batch)
+    slim = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).drop("image")
+    return cdc.changes_with_image(stage(slim, "parsed-batch")).select(parsed.columns)
+
+
 def stage_changes(batch: DataFrame, batch_id: int, staged: str, quarantine: str) -> None:
     """One batch of the change topic: valid records by table, rejects to quarantine."""
     parsed = cdc.parse_changes(batch).persist()
