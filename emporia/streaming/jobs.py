@@ -65,10 +65,9 @@ def parsed_batch(batch: DataFrame) -> DataFrame:
 
 def stage_changes(batch: DataFrame, batch_id: int, staged: str, quarantine: str) -> None:
     """One batch of the change topic: valid records by table, rejects to quarantine."""
-    parsed = cdc.parse_changes(batch).persist()
+    parsed = parsed_batch(batch)
     write_part(parsed.filter(F.col("reason").isNotNull()).select("offset", "value", "reason"), quarantine, batch_id, "batch")
     write_part(cdc.valid_changes(parsed), staged, batch_id, "batch", ["table_name"])
-    parsed.unpersist()
 
 
 def order_detail_upsert(batch: DataFrame, batch_id: int, images: str, out: str) -> None:
@@ -147,10 +146,9 @@ def start_batches(stream: DataFrame, work: Callable[[DataFrame, int], None], che
 
 def dimension_batch(batch: DataFrame, batch_id: int, rules: DataFrame, store: str, quarantine: str) -> None:
     """One batch of the change topic merged into the stored dimension cells; rejects go to quarantine."""
-    parsed = cdc.parse_changes(batch).persist()
+    parsed = parsed_batch(batch)
     write_part(parsed.filter(F.col("reason").isNotNull()).select("offset", "value", "reason"), quarantine, batch_id, "batch")
     write_dimensions(dimensions.route_dimensions(cdc.valid_changes(parsed), rules), store, batch_id)
-    parsed.unpersist()
 
 
 def log_batch(batch: DataFrame, batch_id: int, out: str, tokens: Callable[[DataFrame], DataFrame]) -> None:

@@ -35,11 +35,21 @@ def _backfill(spark, topic, out):
     assert [r.cells for r in backfill.dimension_tables(spark, out).collect()] == [{"id": "4", "sku_name": "pen"}]
 
 
+def _dimensions(spark, topic, out):
+    jobs.dimension_batch(topic, 0, _rules(spark), f"{out}/cells", f"{out}/quarantine")
+    assert sinks.read_keyed(spark, f"{out}/cells").count() == 2
+
+
+def _staged(spark, topic, out):
+    jobs.stage_changes(topic, 0, f"{out}/staged", f"{out}/quarantine")
+    assert sinks.read_parts(spark, f"{out}/staged", "batch").count() == 5
+
+
 def _cached(df):
     return "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
 
 
-@pytest.mark.parametrize("batch", [_backfill])
+@pytest.mark.parametrize("batch", [_backfill, _dimensions, _staged])
 def test_batches_hold_no_parsed_topic_in_memory(spark, monkeypatch, batch):
     written = []
 
