@@ -185,7 +185,7 @@ def trade_batch(batch: DataFrame, batch_id: int, out: str, province: DataFrame,
     Order lines count in their latest version only, so the two order
     summaries are taken anew from the current rows.
     """
-    valid = cdc.valid_changes(cdc.parse_changes(batch)).persist()
+    valid = cdc.valid_changes(parsed_batch(batch))
     summary_batch(valid, batch_id, f"{out}/history/cart", f"{out}/cart_add_uu_window", facts.cart_add_fact,
                   summaries.cart_add_uu_window, "ts_ms")
     names = F.create_map(*[F.lit(x) for pair in LINE_KEYS.items() for x in pair])
@@ -197,7 +197,6 @@ def trade_batch(batch: DataFrame, batch_id: int, out: str, province: DataFrame,
     detail = facts.order_detail_fact(current)
     write_part(summaries.province_order_window(detail, province), f"{out}/province_order_window", batch_id)
     write_part(summaries.sku_order_window(detail, snowflake), f"{out}/sku_order_window", batch_id)
-    valid.unpersist()
 
 
 # The fields that hold the order's id in each table behind an order's lifecycle.

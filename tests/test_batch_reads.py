@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from emporia.operators import summaries
 from emporia.sources import sinks
 from emporia.streaming import backfill, jobs
 
@@ -45,11 +46,17 @@ def _staged(spark, topic, out):
     assert sinks.read_parts(spark, f"{out}/staged", "batch").count() == 5
 
 
+def _trade(spark, topic, out):
+    names = ", ".join(f"{c} string" for c in ("sku_id", *summaries.SKU_NAMES))
+    jobs.trade_batch(topic, 0, out, spark.createDataFrame([(7, "x")], "id long, name string"), spark.createDataFrame([], names))
+    assert [r.order_count for r in sinks.read_keyed(spark, f"{out}/province_order_window").collect()] == [1]
+
+
 def _cached(df):
     return "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
 
 
-@pytest.mark.parametrize("batch", [_backfill, _dimensions, _staged])
+@pytest.mark.parametrize("batch", [_backfill, _dimensions, _staged, _trade])
 def test_batches_hold_no_parsed_topic_in_memory(spark, monkeypatch, batch):
     written = []
 
