@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from emporia.operators import dimensions
 from emporia.operators.state import last_per_key
+from emporia.sources.staging import stage
 
 
 def complete_parts(spark: SparkSession, path: str, part: str = "version") -> dict[int, str]:
@@ -94,14 +95,14 @@ def merge_keyed(df: DataFrame, path: str, by: list[str], combine: Callable[[Data
         return target
     index = _index(spark, path)
     buckets = index[0].buckets if index else BUCKETS
-    incoming = df.persist()
+    # Read twice: from files, which tasks share out by size, and not from memory, where a task has all that it computed.
+    incoming = stage(df, "incoming")
     touched = {r[0] for r in incoming.select(_bucket(by, buckets)).distinct().collect()}
-    stored = _read_buckets(spark, index, touched).select(df.columns) if index else df.limit(0)
+    stored = _read_buckets(spark, index, touched).select(df.columns) if index else incoming.limit(0)
     merged = combine(stored.unionByName(incoming))
     attempt = f"{path}/rows/version={target}/attempt={uuid.uuid4().hex}"
     # Rebalanced, a large bucket becomes several files and a small one a single file.
     merged.withColumn("_bucket", _bucket(by, buckets)).hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(attempt)
-    incoming.unpersist()
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{attempt}/_bucket=*")
     written = [str(f.getPath()) for f in pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []]
     places = {r.bucket: r.folder for r in index if r.folder and r.bucket not in touched} | {int(f.rsplit("=", 1)[1]): f for f in written}

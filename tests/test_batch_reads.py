@@ -68,3 +68,18 @@ def test_batches_hold_no_parsed_topic_in_memory(spark, monkeypatch, batch):
     monkeypatch.setattr(backfill, "write_part", write_part)
     batch(spark, _topic(spark), tempfile.mkdtemp(prefix="batch-"))
     assert written and not [path for path, cached in written if cached]
+
+
+def test_keyed_tables_merge_rows_from_files_that_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    rows = spark.range(20).select("id", F.udf(count, "long")("id").alias("v"))
+    merged = []
+    path = tempfile.mkdtemp(prefix="keyed-") + "/t"
+    sinks.merge_keyed(rows, path, ["id"], lambda known: merged.append(_cached(known)) or known)
+    assert merged == [False] and computed.value == 20
+    assert sinks.read_keyed(spark, path).filter("id = v").count() == 20
