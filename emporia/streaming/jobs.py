@@ -217,11 +217,11 @@ def net_sales_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     key = names[F.col("table_name")]
     # A payment that moves to another order concerns both.
     orders = F.array_distinct(F.filter(F.array(F.col("image")[key], F.col("before")[key]), lambda x: x.isNotNull()))
-    rows = valid.select("*", F.explode(orders).alias("order_id")).persist()
+    rows = stage(valid.select("*", F.explode(orders).alias("order_id")), "order-records")
     merge_keyed(rows, f"{out}/records", ["order_id"], lambda known: known.dropDuplicates(["order_id", "offset"]), batch_id)
     touched = rows.select("order_id").distinct()
     records = read_keyed(spark, f"{out}/records", batch_id, touched, ["order_id"]).join(touched, "order_id", "left_semi")
-    now = facts.order_lifecycle(records.drop("order_id").dropDuplicates(["offset"])).join(touched, "order_id", "left_semi").persist()
+    now = stage(facts.order_lifecycle(records.drop("order_id").dropDuplicates(["offset"])).join(touched, "order_id", "left_semi"), "order-states")
     before = read_keyed(spark, f"{out}/orders", batch_id - 1, touched, ["order_id"])
     old = before.join(touched, "order_id", "left_semi") if before is not None else now.limit(0)
     write_part(summaries.net_sales_corrections(old, now), f"{out}/corrections", batch_id, "batch")
@@ -234,5 +234,3 @@ def net_sales_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     merge_keyed(now.withColumn("gone", F.lit(False)).unionByName(gone.withColumn("gone", F.lit(True))).withColumn("written", F.lit(batch_id)),
                 f"{out}/orders", ["order_id"], latest, batch_id)
     merge_keyed(corrections.drop("order_id"), f"{out}/groups", summaries.NET_SALES_GROUP, summaries.net_sales_sums, batch_id)
-    rows.unpersist()
-    now.unpersist()

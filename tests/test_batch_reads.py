@@ -52,11 +52,16 @@ def _trade(spark, topic, out):
     assert [r.order_count for r in sinks.read_keyed(spark, f"{out}/province_order_window").collect()] == [1]
 
 
+def _net_sales(spark, topic, out):
+    jobs.net_sales_batch(topic, 0, out)
+    assert [r.order_ct for r in sinks.read_keyed(spark, f"{out}/groups").collect()] == [1]
+
+
 def _cached(df):
     return "InMemoryRelation" in df._jdf.queryExecution().withCachedData().toString()
 
 
-@pytest.mark.parametrize("batch", [_backfill, _dimensions, _staged, _trade])
+@pytest.mark.parametrize("batch", [_backfill, _dimensions, _staged, _trade, _net_sales])
 def test_batches_hold_no_parsed_topic_in_memory(spark, monkeypatch, batch):
     written = []
 
