@@ -15,6 +15,7 @@ from emporia.functions.money import money
 from emporia.functions.time import BUSINESS_TZ, format_ms
 from emporia.operators import cdc, facts, state, text
 from emporia.sources.sinks import merge_keyed, read_keyed, to_snake_json, write_part, write_upsert
+from emporia.sources.staging import stage
 from emporia.streaming.jobs import start_batches
 
 PAIR = ["order_id", "ts_ms"]
@@ -57,6 +58,8 @@ def moderation_batch(pairs: DataFrame, batch_id: int, out: str, words: DataFrame
     also if it arrives in a later batch.
     """
     spark = pairs.sparkSession
+    # Stored first: every further use of the batch would join the two streams again, with all their state.
+    pairs = stage(pairs, "comment-pairs")
     write_part(to_snake_json(pairs), f"{out}/topic", batch_id, "batch")
     merge_keyed(pairs, f"{out}/comments", PAIR, lambda rows: state.first_per_key(rows, PAIR, ["comment_offset", "order_offset"]).select(pairs.columns), batch_id)
     touched = pairs.select(PAIR).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import summaries
 from emporia.sources import sinks
-from emporia.streaming import backfill, jobs
+from emporia.streaming import backfill, jobs, moderation
 
 RULE = "op string, seq long, ts_ms long, source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
 
@@ -88,3 +88,21 @@ def test_keyed_tables_merge_rows_from_files_that_are_computed_once(spark):
     sinks.merge_keyed(rows, path, ["id"], lambda known: merged.append(_cached(known)) or known)
     assert merged == [False] and computed.value == 20
     assert sinks.read_keyed(spark, path).filter("id = v").count() == 20
+
+
+def test_moderation_computes_the_joined_comments_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    # Made-up comments, one of them with a listed word.
+    pairs = spark.createDataFrame([(i, i, str(i), "u", txt, "good", "c", 1.0, "20260228", i) for i, txt in enumerate(["fine", "so,bad", "ok"])],
+                                  "comment_offset long, order_offset long, order_id string, user_id string, comment_txt string, dic_name string, "
+                                  "info_consignee string, info_total_amount double, ds string, ts_ms long")
+    counted = pairs.withColumn("comment_txt", F.udf(count, "string")("comment_txt"))
+    out = tempfile.mkdtemp(prefix="moderation-")
+    moderation.moderation_batch(counted, 0, out, spark.createDataFrame([(1, "bad")], "line_no long, word string"))
+    assert computed.value == 3
+    assert sorted(r.is_violation for r in sinks.read_keyed(spark, f"{out}/graded").collect()) == [0, 0, 1]
