@@ -19,18 +19,18 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.words import small_batches
 
-#: The most words whose ids a worker remembers; further words are encoded each time they occur.
+#: The most parts of words whose ids a worker remembers; further ones are encoded once for each batch.
 REMEMBERED = 450_000
 FILE_SCHEMA = "file int, start_in_file long, n_tokens long, ids array<int>"
 
@@ -39,7 +39,9 @@ class WordEncoder:
     """Encodes texts with the tokenizers library, one distinct word at a time.
 
     It serves vocabularies whose tokens never cross white space, so that a
-    text's ids are those of its words in turn.
+    text's ids are those of its words in turn, and which ignore the case of
+    letters.  Arrow finds the distinct words of a batch, and numpy puts their
+    ids in the places where they occur.
     """
 
     def __init__(self, path: str):
@@ -48,44 +50,57 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        #: The ids of each word as the bytes of 32-bit integers.
+        self.model = self.tokenizer.model
+        #: The ids of parts of words as the bytes of 32-bit integers.
         self.known: dict[str, bytes] = {"": b""}
 
-    def _single(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of each word, encoded on its own."""
-        return (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
-
-    def _letters(self, words: list[str]) -> Iterator[bytes]:
-        """The ids of words of letters.  Many go as one text, which is cut where the next word begins."""
-        for i in range(0, len(words), 1000):
-            part = words[i:i + 1000]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids, word = array("i", found.ids).tobytes(), np.array(found.word_ids)
-            cuts = [0, *(4 * (np.flatnonzero(word[1:] != word[:-1]) + 1)).tolist(), len(ids)]
-            # A letter whose small form is no letter splits its word; such a part goes word by word.
-            yield from [ids[a:b] for a, b in zip(cuts, cuts[1:])] if len(cuts) == len(part) + 1 else self._single(part)
-
-    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word and its ids.  Full stops and commas after letters are tokens of their own, so the letters are encoded once."""
-        letters = [x if (x := w.rstrip(".,")).isalpha() else "" for w in words]
+    def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each part of a word and its ids.  Small plain letters pass normalisation and splitting unchanged, so the model takes them at once."""
+        others = []
+        for part in parts:
+            if part.isascii() and part.isalpha():
+                yield part, array("i", [t.id for t in self.model.tokenize(part)]).tobytes()
+            else:
+                others.append(part)
+        for i in range(0, len(others), 10_000):
+            some = others[i:i + 10_000]
+            yield from zip(some, (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)))
+
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Full stops and commas after plain letters are tokens of their own, so the letters are encoded once."""
+        # Other letters may become signs that go together with the next one.
+        letters = [x.lower() if (x := w.rstrip(".,")).isascii() and x.isalpha() else "" for w in words]
         rest = [w[len(x):] for w, x in zip(words, letters)]
-        ids = {"": b""}
-        for parts, encoded in ((letters, self._letters), (rest, self._single)):
-            distinct = list(set(parts).difference(ids))
-            ids.update(zip(distinct, encoded(distinct)))
-        return zip(words, map(add, map(ids.__getitem__, letters), map(ids.__getitem__, rest)))
+        known = self.known
+        new = list({*letters, *rest}.difference(known))
+        room = max(REMEMBERED - len(known), 0)
+        known.update(self._encoded(new))
+        out = list(map(add, map(known.__getitem__, letters), map(known.__getitem__, rest)))
+        for part in new[room:]:
+            del known[part]
+        return out
+
+    def encode_column(self, texts: pa.Array, end_id: int) -> pa.ListArray:
+        """The ids of each text and the end id."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = split.flatten().dictionary_encode()
+        ids = [*self._words(words.dictionary.to_pylist()), array("i", [end_id]).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.int32)
+        text_ends = split.offsets.to_numpy().astype(np.int64) - split.offsets[0].as_py()
+        order = np.insert(words.indices.to_numpy(), text_ends[1:], len(ids) - 1)  # the end id follows each text's words
+        taken = sizes[order]
+        ends = np.cumsum(taken)
+        places = np.repeat(starts[order] - ends + taken, taken)
+        places += np.arange(len(places))
+        offsets = np.concatenate([[0], ends])[text_ends + np.arange(len(text_ends))]
+        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(flat[places]))
 
     def encode(self, texts: list[str | None], end_id: int) -> list[bytes]:
         """The ids of each text and the end id, as the bytes of 32-bit integers."""
-        split = [(x or "").replace("\n", " ").split(" ") for x in texts]
-        known, end = self.known, array("i", [end_id]).tobytes()
-        new = list(set(chain.from_iterable(split)).difference(known))
-        room = max(REMEMBERED - len(known), 0)
-        known.update(self._words(new))
-        out = [b"".join(map(known.__getitem__, words)) + end for words in split]
-        for word in new[room:]:
-            del known[word]
-        return out
+        found = self.encode_column(pa.array(texts, pa.string()), end_id)
+        values, ends = found.values.to_numpy(), found.offsets.to_numpy().tolist()
+        return [values[a:b].tobytes() for a, b in zip(ends, ends[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -99,13 +114,11 @@ def write_tokens(df: DataFrame, vocabulary: str, end_id: int, path: str, key: st
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, start = TaskContext.get().partitionId(), 0
         for batch in small_batches(batches, text):
-            rows = encoder(vocabulary).encode(batch.column(text).to_pylist(), end_id)
-            sizes = np.array([len(r) // 4 for r in rows], np.int64)
-            ends = np.cumsum(sizes)
-            offsets = np.concatenate([[0], ends]).astype(np.int32)
+            ids = encoder(vocabulary).encode_column(batch.column(text), end_id)
+            ends = ids.offsets.to_numpy()[1:].astype(np.int64)
+            sizes = np.diff(ends, prepend=0)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(key), pa.array(np.full(len(rows), file, np.int32)), pa.array(start + ends - sizes), pa.array(sizes),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))],
+                [batch.column(key), pa.array(np.full(len(ids), file, np.int32)), pa.array(start + ends - sizes), pa.array(sizes), ids],
                 [key, "file", "start_in_file", "n_tokens", "ids"])
             start += int(ends[-1])
 
