@@ -9,7 +9,10 @@ nothing; an empty table passes all stages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporia.llm import bpe, exact_dedup, language, mixing, simhash
@@ -17,20 +20,49 @@ from emporia.llm.queries import MIX_TOTAL, MIX_WEIGHTS, RADIUS, SHINGLE, vocabul
 from emporia.sources.staging import stage, staging_path
 
 
+def is_stored_table(docs: DataFrame) -> bool:
+    """Whether these are exactly the rows of one Parquet file or folder."""
+    files = docs.inputFiles()
+    if not files:
+        return False
+    file, read = unquote(files[0]), docs.sparkSession.read.schema(docs.schema)
+
+    def same(path: str) -> bool:
+        try:
+            return docs.sameSemantics(read.parquet(path))
+        except AnalysisException:  # no such path
+            return False
+
+    # Spark lists local files as file:///..., but tells such a path from a plain one.
+    return any(same(path) for f in (file, file.removeprefix("file://")) for path in (f.rpartition("/")[0], f))
+
+
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a number for each row, stored so that it stays the same, and the name of that column."""
+    """The documents with a number for each row that stays the same, and the name of that column.
+
+    In a stored table the number comes from the row's file and its place
+    there, so nothing is written but the list of files.  Other rows are
+    stored with a number.
+    """
     name = "row"
     while name in {c.lower() for c in docs.columns}:
         name += "_"
-    return stage(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    if not is_stored_table(docs):
+        return stage(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+    origin = docs.metadataColumn("_metadata")
+    files = stage(docs.select(origin["file_path"].alias("path")).distinct()
+                  .select("path", (F.row_number().over(Window.orderBy("path")) - 1).cast("long").alias("file")), "files")
+    placed = docs.withColumn(name, F.struct(origin["file_path"].alias("path"), origin["row_index"].alias("place")))
+    number = F.shiftleft(files["file"], 33) + F.col(f"{name}.place")
+    return placed.join(F.broadcast(files), F.col(f"{name}.path") == files["path"]).select(*(placed[c] for c in docs.columns), number.alias(name)), name
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a recognisable language: those without any letter, null texts included."""
-    rows, number = numbered(docs)
     model = language.fit(docs.filter(~language.held_out()))
-    known = language.identify(rows, model, number).filter(F.col("lang_pred") != language.UNKNOWN)
-    return rows.join(known.select(number), number, "left_semi").select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")
+    known = language.identify(docs.select(others, "text"), model, "others", keep_text=True).filter(F.col("lang_pred") != language.UNKNOWN)
+    return known.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

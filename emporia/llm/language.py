@@ -254,8 +254,10 @@ def fit(labelled: DataFrame, key: str = "doc_id", text: str = "text", language:
     return learn([r[0] for r in sample], [r[1] for r in sample])
 
 
-def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The key of every document, ``lang_pred``, and ``score``: the share of that language in the whole text."""
+def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text", keep_text: bool = False) -> DataFrame:
+    """The key of every document, its text if wanted, ``lang_pred``, and ``score``: the share of that language in the whole text."""
+    kept = [key, text] if keep_text else [key]
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text, 4_000_000):
             shares, lettered = model.shares([words_of(x) for x in batch.column(text).to_pylist()])
@@ -265,8 +267,8 @@ def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
                 score = np.where(lettered > 0, np.clip(shares.max(axis=1), 0, 1), 0.0)
             else:
                 names, score = [UNKNOWN] * batch.num_rows, np.zeros(batch.num_rows)
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array(names), pa.array(score)], [key, "lang_pred", "score"])
-    return df.select(key, text).mapInArrow(run, f"`{key}` {df.schema[key].dataType.simpleString()}, lang_pred string, score double")
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(names, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
+    return df.select(key, text).mapInArrow(run, df.select(kept).schema.add("lang_pred", "string").add("score", "double"))
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import corpus_pipeline as pipeline
 import pytest
+from pyspark.sql import functions as F
 
 from emporia.llm import simhash
 
@@ -49,6 +51,30 @@ def test_whole_way(spark, tmp_path, rows):
     assert (pipeline.run(spark, str(tmp_path)).count() > 0) == bool(rows)
 
 
+def test_stages_write_no_second_copy_of_a_stored_table(spark, tmp_path, monkeypatch):
+    draw = random.Random(4)
+    rows = [(i % 50, " ".join(f"{draw.getrandbits(60):x}" for _ in range(300)), "ab"[i % 2]) for i in range(400)]
+    some(spark, rows).repartition(3).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    numbers, name = pipeline.numbered(stored)
+    assert numbers.select(name).distinct().count() == 400
+    assert sorted(map(str, numbers.collect())) == sorted(map(str, numbers.repartition(5).collect()))
+    size = sum(f.stat().st_size for f in (tmp_path / "documents").iterdir())
+    for stage in (pipeline.known_language, pipeline.without_near_copies, pipeline.mixed_sources):
+        root = tmp_path / stage.__name__
+        monkeypatch.setattr("emporia.sources.staging.staging_root", lambda _, root=root: str(root))
+        assert set(texts(stage(spark, stored, ""))) <= {(i, t) for i, t, _ in rows}
+        assert sum(f.stat().st_size for f in root.rglob("*.parquet")) < size / 2
+
+
+def test_rows_that_are_no_stored_table_get_numbers_of_their_own(spark, tmp_path):
+    some(spark, [(1, "a b", "a"), (2, "c", "a")]).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    for docs in (stored.withColumn("lang", F.explode(F.array(F.lit("x"), F.lit("y")))), stored.union(stored), stored.crossJoin(spark.range(2)).drop("id")):
+        numbers, name = pipeline.numbered(docs)
+        assert numbers.select(name).distinct().count() == 4
+
+
 def test_links_equal_a_comparison_of_all_fingerprints(spark, monkeypatch):
     values = [0, 3, 15, 15, 1 << 63, (1 << 63) | 7, 0xFF00, 0xFF03, 0xFF0F, 0xF0F0F0]
     keys = [1, None, 3, None, None, 5, 9, 8, None, None]
