@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporia.llm import bpe, exact_dedup, language, mixing, simhash
 from emporia.llm.queries import MIX_TOTAL, MIX_WEIGHTS, RADIUS, SHINGLE, vocabulary
+from emporia.llm.rows import taken
 from emporia.sources.staging import stage, staging_path
 
 
@@ -69,22 +70,20 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Keeps one document of each group with equal texts, whether they have an id or not."""
     rows, number = numbered(docs)
     kept = exact_dedup.exact_duplicates(rows, number).filter("kept").select(number)
-    return rows.join(kept, number, "left_semi").select(docs.columns)
+    return taken(rows, kept, number).select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each component of similar texts."""
     rows, number = numbered(docs)
     kept = simhash.near_duplicates(rows, SHINGLE, RADIUS, number).filter(F.col(number) == F.col("component_id")).select(number)
-    return rows.join(kept, number, "left_semi").select(docs.columns)
+    return taken(rows, kept, number).select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Takes each document as often as the mix of sources wants it; repeated documents are repeated rows."""
     rows, number = numbered(docs)
-    copies = mixing.mix(rows, MIX_WEIGHTS, MIX_TOTAL, key=number).filter("copies > 0")
-    again = copies.select(number, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select(number)
-    return rows.join(again, number).select(docs.columns)
+    return taken(rows, mixing.mix(rows, MIX_WEIGHTS, MIX_TOTAL, key=number), number, "copies").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.llm import simhash
+from emporia.llm.rows import taken
 
 SCHEMA = "doc_id long, text string, lang string, source string, copy int, row int, key string, component_id int"
 
@@ -67,6 +68,36 @@ def test_stages_write_no_second_copy_of_a_stored_table(spark, tmp_path, monkeypa
         assert sum(f.stat().st_size for f in root.rglob("*.parquet")) < size / 2
 
 
+def test_texts_stay_where_they_are_read(spark, tmp_path, capsys):
+    some(spark, [(i, f"word{i} and others{i} here{i}", "ab"[i % 2]) for i in range(20_000)]).write.parquet(f"{tmp_path}/documents")
+    stored = spark.read.parquet(f"{tmp_path}/documents")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        for stage in (pipeline.without_copies, pipeline.without_near_copies, pipeline.mixed_sources):
+            capsys.readouterr()
+            stage(spark, stored, "").explain()
+            assert "hashpartitioning" not in capsys.readouterr().out, stage.__name__
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_rows_are_taken_by_number(spark, limit):
+    numbers = [0, 1, 62, 63, 64, 127, 128, (3 << 33) + 63, (1 << 62) + 5]
+    rows = spark.createDataFrame([(n, f"text {n}", "x", 1) for n in numbers], "row long, text string, block string, bits int")
+    wanted = spark.createDataFrame([(n, i % 4) for i, n in enumerate(numbers)], "row long, copies long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        again = Counter(tuple(r) for r in taken(rows, wanted, "row", "copies").collect())
+        once = Counter(tuple(r) for r in taken(rows, wanted.filter("copies = 3"), "row").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert again == Counter({(n, f"text {n}", "x", 1): i % 4 for i, n in enumerate(numbers) if i % 4})
+    assert once == Counter((n, f"text {n}", "x", 1) for n in (63, (3 << 33) + 63))
+
+
 def test_rows_that_are_no_stored_table_get_numbers_of_their_own(spark, tmp_path):
     some(spark, [(1, "a b", "a"), (2, "c", "a")]).write.parquet(f"{tmp_path}/documents")
     stored = spark.read.parquet(f"{tmp_path}/documents")
