@@ -45,6 +45,8 @@ FREQUENT = 5
 REMEMBERED = 300_000
 #: Words that one block of the forward-backward pass holds.
 BLOCK = 512
+#: Bytes of text, times languages, that a worker scores at once: the pass holds several numbers for each word and language.
+AT_ONCE = 4_000_000
 UNKNOWN = "und"
 PLAIN_LETTER, ANY_LETTER = re.compile(rb"[A-Za-z]"), regex.compile(r"\p{L}")
 
@@ -259,7 +261,7 @@ def identify(df: DataFrame, model: LanguageModel, key: str = "doc_id", text: str
     kept = [key, text] if keep_text else [key]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text, 4_000_000):
+        for batch in small_batches(batches, text, AT_ONCE // max(len(model.languages), 1)):
             shares, lettered = model.shares([words_of(x) for x in batch.column(text).to_pylist()])
             if model.languages:
                 best = shares.argmax(axis=1)

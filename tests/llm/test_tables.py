@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -179,3 +180,17 @@ def test_a_long_repeat_rejects_a_text_that_is_mostly_new(spark):
     texts = [(size, " ".join(new + new[:size])) for size in (50, 51, 150)]
     found = {r.doc_id: (r.base_failed, r.longest_repeat, r.kept) for r in repetition.quality(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
     assert found == {50: (False, 50, True), 51: (False, 51, False), 150: (False, 150, False)}
+
+
+def test_language_scoring_holds_little_at_once(spark):
+    class Measured(language.LanguageModel):
+        def shares(self, texts):
+            tracemalloc.start()
+            found, most = super().shares(texts), tracemalloc.get_traced_memory()[1]
+            tracemalloc.stop()
+            assert most < 100_000_000, most
+            return found
+
+    model = Measured(["de", "en", "es", "fr"], np.zeros((language.BUCKETS, 4)), {}, np.zeros((4, 4)))
+    docs = spark.range(0, 800, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 1000).alias("text"))
+    assert language.identify(docs, model).filter("score > 0").count() == 800
