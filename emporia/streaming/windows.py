traffic_closed_windows: parse the log once for each batch

Symptom: A batch read and parsed the log topic again for late records, for the clock, for closed windows and for waiting records.
Evidence: Over 923,504 log records the job read 5,056,652 rows and took 90 CPU seconds, most of them in four stages that parse JSON; first visits were also found twice.
Fix: The parsed page records are kept until the batch ends, in place of those of closed windows only; first visits are found once, from the columns they need.
Effect: at 1 GB of input CPU 1145 -> 808 s, shuffle 0.84 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 3.08 GB, longest task 20 -> 26 s, peak JVM execution memory of a task 235 -> 168 MB; at 6 GB of input CPU 4925 -> 2555 s, shuffle 4.66 -> 4.25 GB, spill 1.09 -> 0.99 GB, read 25.61 -> 18.41 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 885 -> 906 MB; with hot keys, at 1 GB of input CPU 1113 -> 709 s, shuffle 0.84 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.08 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -25,7 +25,7 @@ DAY_MS = 86_400_000
 
 def _counts(rows: DataFrame, seen: DataFrame | None, tz: str) -> tuple[DataFrame, DataFrame]:
     """Counts of closed windows, and the first visits in them by devices not seen that day."""
-    firsts = state.daily_first(rows, "mid", "ts", ["ts", "offset"], tz)
+    firsts = state.daily_first(rows.select("mid", "ts", "offset", "window_start", "window_end", *summaries.TRAFFIC_GROUP), "mid", "ts", ["ts", "offset"], tz)
     if seen is not None:
         known = seen.select(F.col("mid").alias("known_mid"), F.col("day").alias("known_day"))
         firsts = firsts.join(known, F.col("mid").eqNullSafe(F.col("known_mid")) & (F.col("day") == F.col("known_day")), "left_anti")
@@ -35,7 +35,8 @@ def _counts(rows: DataFrame, seen: DataFrame | None, tz: str) -> tuple[DataFrame
 def close_windows(pages: DataFrame, batch_id: int, out: str, size="10 seconds", delay_ms: int = 3000, tz: str = BUSINESS_TZ) -> None:
     """One batch of page records (with ``kafka_ts``): publishes the windows that are over by now."""
     spark = pages.sparkSession
-    timed = summaries.with_window(pages.filter(F.col("ts").isNotNull()), "ts", size).withColumn("arrived", F.unix_millis("kafka_ts"))
+    # Kept for the whole batch, as each use would parse the topic again.
+    timed = summaries.with_window(pages.filter(F.col("ts").isNotNull()), "ts", size).withColumn("arrived", F.unix_millis("kafka_ts")).persist()
     late = F.col("arrived") >= F.col("window_end") + delay_ms
     write_part(timed.filter(late), f"{out}/late", batch_id, "batch")
     before = complete_parts(spark, f"{out}/open").get(batch_id - 1)
@@ -49,15 +50,17 @@ def close_windows(pages: DataFrame, batch_id: int, out: str, size="10 seconds",
     # A row without an offset carries the clock on, also when nothing waits.
     tick = spark.range(1).select(F.lit(clock).cast("long").alias("clock"))
     is_over = F.col("window_end") + delay_ms <= clock
-    over = waiting.filter(is_over).persist()
+    over = waiting.filter(is_over)
     seen = read_keyed(spark, f"{out}/seen", batch_id - 1, over, ["mid"])
     counts, firsts = _counts(over, seen, tz)
+    firsts.persist()
     write_part(counts, f"{out}/windows", batch_id, "batch")
     # Days that are over for good leave a device's bucket when it is written next.
     today = F.col("day") >= F.date_sub(F.to_date(F.from_utc_timestamp(F.timestamp_millis(F.lit(clock - delay_ms)), tz)), 1)
     merge_keyed(firsts.select(DEVICE_DAY), f"{out}/seen", ["mid"], lambda rows: rows.filter(today).distinct(), batch_id)
     write_part(waiting.filter(~is_over).unionByName(tick, allowMissingColumns=True), f"{out}/open", batch_id)
-    over.unpersist()
+    firsts.unpersist()
+    timed.unpersist()
 
 
 def window_report(spark: SparkSession, out: str, tz: str = BUSINESS_TZ) -> DataFrame:

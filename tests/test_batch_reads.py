@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import summaries
 from emporia.sources import sinks
-from emporia.streaming import backfill, jobs, moderation
+from emporia.streaming import backfill, jobs, moderation, windows
 
 RULE = "op string, seq long, ts_ms long, source_table string, sink_table string, sink_columns string, sink_family string, sink_row_key string"
 
@@ -106,3 +106,27 @@ def test_moderation_computes_the_joined_comments_once(spark):
     moderation.moderation_batch(counted, 0, out, spark.createDataFrame([(1, "bad")], "line_no long, word string"))
     assert computed.value == 3
     assert sorted(r.is_violation for r in sinks.read_keyed(spark, f"{out}/graded").collect()) == [0, 0, 1]
+
+
+def test_closing_windows_computes_each_page_record_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(x):
+        computed.add(1)
+        return x
+
+    texts = ["mid", "uid", "vc", "ch", "ar", "is_new", "page_id", "last_page_id", "item", "item_type", "during_time"]
+
+    def batch(*rows):
+        # Made-up page records: offset, seconds of the visit and of its arrival, device.
+        visits = spark.createDataFrame(list(rows), "offset long, at long, arrived long, mid string")
+        parsed = F.udf(count, "long").asNondeterministic()  # filters stay above it, as above a parse
+        return visits.select("offset", F.timestamp_millis(F.col("arrived") * 1000).alias("kafka_ts"), parsed(F.col("at") * 1000).alias("ts"), "mid",
+                             *[F.lit("5").alias(c) for c in texts[1:]])
+
+    out = tempfile.mkdtemp(prefix="closed-")
+    windows.close_windows(batch((0, 1, 1, "a"), (1, 2, 2, None), (2, 3, 14, "b"), (3, 14, 14, "a")), 0, out)
+    windows.close_windows(batch((4, 15, 15, None), (5, 16, 30, "b"), (6, 31, 31, "a")), 1, out)
+    assert computed.value == 7
+    rows = windows.window_report(spark, out).orderBy("stt").collect()
+    assert [(r.pv_ct, r.uv_ct, r.late_ct) for r in rows] == [(2, 2, 1), (2, 0, 1), (1, 0, 0)]
