age_band_check: sort only the last profile row of each window

Symptom: Tasks spilled while they sorted every event with its running texts, though a two-minute window keeps one row, and while they looked for first sightings, twice.
Evidence: Over ten copies of the large input's topics (0.8 GB, local[6], 3 GB heap) 1,245 MB went to disk: 705 in the walk through each user's events, 270 in each of two equal searches for first sightings.
Fix: The walk tells when the user's next event comes, so rows followed in the same window are left out before the sort; bucket starts are rows of the walk in place of a join, and texts are stored once for both readers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1096 -> 903 s, shuffle 2.10 -> 1.74 GB, spill 1.18 -> 0.00 GB, read 1.21 -> 1.16 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 1084 -> 235 MB; at 6 GB of input CPU 4798 -> 3831 s, shuffle 12.58 -> 10.16 GB, spill 14.68 -> 1.82 GB, read 7.31 -> 6.98 GB, longest task 44 -> 40 s, peak JVM execution memory of a task 1556 -> 919 MB; with hot keys, at 1 GB of input CPU 1111 -> 904 s, shuffle 2.10 -> 1.74 GB, spill 1.18 -> 0.00 GB, read 1.21 -> 1.16 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 1084 -> 235 MB.

@@ -83,7 +83,8 @@ def behaviour_event_dedup(events: DataFrame) -> DataFrame:
     return d.select("offset", "uid", "ts", "os", "search_item")
 
 
-def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged: bool = True) -> DataFrame:
+def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged: bool = True,
+                           next_ts: bool = False) -> DataFrame:
     """Running per-user page count and sorted distinct device values and searches.
 
     For each distinct event, in ``(ts, offset)`` order per uid: ``pv`` counts
@@ -100,11 +101,15 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
     together.  The anonymous profile, often a large share of all rows,
     therefore spreads over as many tasks as it has buckets, and no row
     carries more than its own texts.
+
+    ``next_ts`` adds the time of the user's next event, null at the end of a
+    bucket.
     """
     ev = state.distinct_events(events.select("offset", "uid", "ts", "device", "search_item"),
                                ["uid", "ts", "device", "search_item"], ["device"])
     ev = ev.select("offset", "uid", "ts", *[F.col("device")[f].alias(f) for f in PROFILE_FIELDS[:4]],
-                   "search_item", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"))
+                   "search_item", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("bigint").alias("_b")
+                   ).filter(F.col("uid").isNotNull() & F.col("ts").isNotNull())
     if staged:
         # Three branches below read the distinct events: write them once.
         ev = stage(ev, "profile-events")
@@ -117,8 +122,11 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
         .groupBy("uid", "_fv.field", "_fv.value").agg(F.min("_p").alias("_p")))
     so_far = Window.partitionBy("uid", "field").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
     versions = sightings.select(
-        "uid", "field", "_p", F.floor(F.col("_p.ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"),
+        "uid", "field", "_p", "_p.ts", "_p.offset", F.floor(F.col("_p.ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"),
         F.array_join(F.array_sort(F.collect_list("value").over(so_far)), ",").alias("_text"))
+    if staged:
+        # Two branches below read the texts: write them once.
+        versions = stage(versions, "profile-texts")
 
     # Per bucket: events before it, and each field's text at its start.
     counts = ev.groupBy("uid", "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -126,31 +134,36 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
         F.max_by(F.when(F.col("field") == f, F.col("_text")),
                  F.when(F.col("field") == f, F.col("_p"))).alias(f"_end_{f}") for f in PROFILE_FIELDS])
     earlier = Window.partitionBy("uid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    nowhere = F.lit(None).cast("bigint")
     starts = counts.join(ends, ["uid", "_b"], "left").select(
-        "uid", "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-        *[F.last(f"_end_{f}", ignorenulls=True).over(earlier).alias(f"_start_{f}") for f in PROFILE_FIELDS])
+        "uid", "_b", nowhere.alias("ts"), nowhere.alias("offset"), F.lit(0).alias("_ev"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n"),
+        *[F.last(f"_end_{f}", ignorenulls=True).over(earlier).alias(f"_t_{f}") for f in PROFILE_FIELDS])
 
-    # Inside a bucket: events and first sightings in position order; a
-    # sighting sorts before the event it comes from.
-    rows = ev.select("uid", "_b", "ts", "offset", F.lit(1).alias("_ev"),
+    # Inside a bucket: its start, then events and first sightings in position
+    # order; a sighting sorts before the event it comes from.
+    rows = ev.select("uid", "_b", "ts", "offset", F.lit(1).alias("_ev"), F.lit(1).cast("bigint").alias("_n"),
                      *[F.lit(None).cast("string").alias(f"_t_{f}") for f in PROFILE_FIELDS])
-    marks = versions.select("uid", "_b", F.col("_p.ts").alias("ts"), F.col("_p.offset").alias("offset"),
-                            F.lit(0).alias("_ev"),
+    marks = versions.select("uid", "_b", "ts", "offset", F.lit(0).alias("_ev"), F.lit(0).cast("bigint").alias("_n"),
                             *[F.when(F.col("field") == f, F.col("_text")).alias(f"_t_{f}") for f in PROFILE_FIELDS])
-    run = (Window.partitionBy("uid", "_b").orderBy("ts", "offset", "_ev")
-           .rowsBetween(Window.unboundedPreceding, 0))
-    walked = rows.unionByName(marks).select(
-        "uid", "_b", "ts", "_ev", F.sum("_ev").over(run).alias("_r"),
-        *[F.last(f"_t_{f}", ignorenulls=True).over(run).alias(f"_t_{f}") for f in PROFILE_FIELDS],
-    ).filter(F.col("_ev") == 1)
-    j = walked.join(starts, ["uid", "_b"], "inner")
-    return j.select("uid", "ts", (F.col("_before") + F.col("_r")).cast("bigint").alias("pv"),
-                    *[F.coalesce(F.col(f"_t_{f}"), F.col(f"_start_{f}"), F.lit("")).alias(f)
-                      for f in PROFILE_FIELDS])
+    place = Window.partitionBy("uid", "_b").orderBy("ts", "offset", "_ev")
+    run = place.rowsBetween(Window.unboundedPreceding, 0)
+    walked = rows.unionByName(marks).unionByName(starts).select(
+        "uid", "ts", "_ev", F.sum("_n").over(run).alias("pv"),
+        *[F.coalesce(F.last(f"_t_{f}", ignorenulls=True).over(run), F.lit("")).alias(f) for f in PROFILE_FIELDS],
+        *([F.lead("ts").over(place).alias("next_ts")] if next_ts else []))
+    return walked.filter(F.col("_ev") == 1).drop("_ev")
 
 
 def profile_last_per_window(profile: DataFrame, size_ms: int = 120_000) -> DataFrame:
-    """Each user's last profile row (greatest ts, then pv) per tumbling window."""
+    """Each user's last profile row (greatest ts, then pv) per tumbling window.
+
+    Where ``profile`` has ``next_ts``, rows that another one follows in the same
+    window are left out first, so only few rows with their texts are sorted.
+    """
+    if "next_ts" in profile.columns:
+        start, following = (F.col(c) - F.pmod(F.col(c), F.lit(size_ms)) for c in ("ts", "next_ts"))
+        profile = profile.filter(~start.eqNullSafe(following)).drop("next_ts")
     last = state.last_per_window(profile, "uid", "ts", size_ms, ["ts", "pv"])
     return last.select("uid", "window_start", "ts", "pv", "os", "ch", "md", "ba", "search_item")
 

@@ -81,7 +81,7 @@ def user_behaviour_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_last_per_window(spark: SparkSession, root: str) -> DataFrame:
-    return profiling.profile_last_per_window(user_behaviour_profile(spark, root))
+    return profiling.profile_last_per_window(profiling.user_behaviour_profile(_events(spark, root), next_ts=True))
 
 
 def device_search_scores(spark: SparkSession, root: str) -> DataFrame:

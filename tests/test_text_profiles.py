@@ -92,6 +92,22 @@ def test_behaviour_profile_equals_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_last_profile_rows_are_found_before_their_texts_are_sorted(spark, monkeypatch):
+    """One row for each window reaches the sort, or two where a bucket ends inside the window."""
+    hour, events = 3_600_000, "offset long, uid string, ts long, device map<string,string>, search_item string"
+    rows = [(i, uid, hour + i * 7_000, {"os": f"o{i % 5}"}, None if i % 3 else f"w{i % 11}") for i in range(700) for uid in ("-1", "u")]
+    rows += [(9000, "u", hour, None, None), (9001, None, hour, {"os": "x"}, "y"), (9002, "u", None, {"os": "x"}, "y")]
+    df = spark.createDataFrame(rows, events)
+    last_per_window, sorted_rows = state.last_per_window, []
+    monkeypatch.setattr(state, "last_per_window", lambda df, *args: sorted_rows.append(df.count()) or last_per_window(df, *args))
+    for size, most in ((120_000, 0), (7 * 60_000, 2 * 2)):
+        plain, marked = (profiling.profile_last_per_window(profiling.user_behaviour_profile(df, **kind), size) for kind in ({}, {"next_ts": True}))
+        want = sorted(map(tuple, plain.collect()))
+        assert sorted(map(tuple, marked.collect())) == want and {r[0] for r in want} == {"-1", "u"}
+        every, few = sorted_rows[-2:]
+        assert every == 1401 and len(want) <= few <= len(want) + most
+
+
 def _weights(spark, model, feature, table):
     rows = [(model, feature, v, b, Decimal(t) / 10) for v, vec in table.items() for b, t in zip(WEIGHT_BANDS, vec)]
     return spark.createDataFrame(rows, "model string, feature string, value string, band string, weight decimal(6,3)")
