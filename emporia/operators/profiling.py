@@ -8,6 +8,8 @@ a few left joins and column arithmetic.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,16 +115,21 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
     if staged:
         # Three branches below read the distinct events: write them once.
         ev = stage(ev, "profile-events")
-    pos = F.struct(F.col("ts"), F.col("offset"))
+    # The position (ts, offset) as one number: a hash aggregation keeps the least
+    # number of a group, while structs would need all rows sorted.
+    step = F.lit(Decimal(10**19))
+    pos = F.col("ts").cast("decimal(19,0)") * step + F.col("offset")
 
     # First sighting of every (uid, field, value), then the field's text after it.
     sightings = (ev.select("uid", pos.alias("_p"), F.explode(F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in PROFILE_FIELDS])).alias("_fv"))
         .filter(F.col("_fv.value").isNotNull())
-        .groupBy("uid", "_fv.field", "_fv.value").agg(F.min("_p").alias("_p")))
-    so_far = Window.partitionBy("uid", "field").orderBy("_p").rowsBetween(Window.unboundedPreceding, 0)
-    versions = sightings.select(
-        "uid", "field", "_p", "_p.ts", "_p.offset", F.floor(F.col("_p.ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"),
+        .groupBy("uid", "_fv.field", "_fv.value").agg(F.min("_p").alias("_p"))
+        .withColumn("ts", F.round(F.col("_p") / step).cast("bigint"))
+        .withColumn("offset", (F.col("_p") - F.col("ts") * step).cast("bigint")))
+    so_far = Window.partitionBy("uid", "field").orderBy("ts", "offset").rowsBetween(Window.unboundedPreceding, 0)
+    versions = sightings.drop("_p").select(
+        "uid", "field", "ts", "offset", F.floor(F.col("ts") / F.lit(bucket_ms)).cast("bigint").alias("_b"),
         F.array_join(F.array_sort(F.collect_list("value").over(so_far)), ",").alias("_text"))
     if staged:
         # Two branches below read the texts: write them once.
@@ -132,7 +139,7 @@ def user_behaviour_profile(events: DataFrame, bucket_ms: int = 3_600_000, staged
     counts = ev.groupBy("uid", "_b").agg(F.count(F.lit(1)).alias("_n"))
     ends = versions.groupBy("uid", "_b").agg(*[
         F.max_by(F.when(F.col("field") == f, F.col("_text")),
-                 F.when(F.col("field") == f, F.col("_p"))).alias(f"_end_{f}") for f in PROFILE_FIELDS])
+                 F.when(F.col("field") == f, F.struct("ts", "offset"))).alias(f"_end_{f}") for f in PROFILE_FIELDS])
     earlier = Window.partitionBy("uid").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     nowhere = F.lit(None).cast("bigint")
     starts = counts.join(ends, ["uid", "_b"], "left").select(

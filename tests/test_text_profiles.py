@@ -108,6 +108,19 @@ def test_last_profile_rows_are_found_before_their_texts_are_sorted(spark, monkey
         assert every == 1401 and len(want) <= few <= len(want) + most
 
 
+def test_first_sightings_are_found_without_sorting_all_events(spark):
+    """Also where times are equal, before 1970 or very large."""
+    late = 9 * 10**18
+    rows = [(3, "u", late, {"os": "c"}, None), (2, "u", late, {"os": "b"}, None), (0, "u", -7, {"os": "a"}, "x"), (1, "u", -7, {"os": "a"}, "w")]
+    df = spark.createDataFrame(rows, "offset long, uid string, ts long, device map<string,string>, search_item string")
+    profile = profiling.user_behaviour_profile(df, staged=False)
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min(_p" in plan
+    assert not [x for x in plan.splitlines() if "SortAggregate" in x and "min(_p" in x]
+    assert sorted((r.ts, r.pv, r.os, r.search_item) for r in profile.collect()) == [
+        (-7, 1, "a", "x"), (-7, 2, "a", "w,x"), (late, 3, "a,b", "w,x"), (late, 4, "a,b,c", "w,x")]
+
+
 def _weights(spark, model, feature, table):
     rows = [(model, feature, v, b, Decimal(t) / 10) for v, vec in table.items() for b, t in zip(WEIGHT_BANDS, vec)]
     return spark.createDataFrame(rows, "model string, feature string, value string, band string, weight decimal(6,3)")
